@@ -297,3 +297,73 @@ ALERT_SEVERITY = f"WITH {_ALERTS} SELECT chave_acesso, num_item, severidade FROM
 SEVERITY_COUNTS = f"""WITH {_ALERTS}
 SELECT severidade, count(*) AS qtd FROM alerts GROUP BY severidade
 ORDER BY CASE severidade WHEN 'ALTA' THEN 0 WHEN 'MÉDIA' THEN 1 ELSE 2 END"""
+
+ALERT_MESSAGE = f"""WITH {_ALERTS},
+texts AS (
+  SELECT chave_acesso, num_item,
+    CASE WHEN flag_icms_inconsistente THEN 'ICMS: declarado R$' ||
+      regexp_replace(CAST(CAST(icms_valor_declarado AS DECIMAL(20,2)) AS VARCHAR), '(\\.\\d)0$', '\\1')
+      || ' vs calculado R$' ||
+      regexp_replace(CAST(CAST(icms_valor_calculado AS DECIMAL(20,2)) AS VARCHAR), '(\\.\\d)0$', '\\1')
+      || ' (dif: R$' ||
+      regexp_replace(CAST(CAST(icms_divergencia AS DECIMAL(20,2)) AS VARCHAR), '(\\.\\d)0$', '\\1')
+      || ')' END AS p1,
+    CASE WHEN flag_pis_inconsistente THEN 'PIS: declarado R$' ||
+      regexp_replace(CAST(CAST(pis_valor_declarado AS DECIMAL(20,2)) AS VARCHAR), '(\\.\\d)0$', '\\1')
+      || ' vs calculado R$' ||
+      regexp_replace(CAST(CAST(pis_valor_calculado AS DECIMAL(20,2)) AS VARCHAR), '(\\.\\d)0$', '\\1')
+      || ' (dif: R$' ||
+      regexp_replace(CAST(CAST(pis_divergencia AS DECIMAL(20,2)) AS VARCHAR), '(\\.\\d)0$', '\\1')
+      || ')' END AS p2,
+    CASE WHEN flag_cofins_inconsistente THEN 'COFINS: declarado R$' ||
+      regexp_replace(CAST(CAST(cofins_valor_declarado AS DECIMAL(20,2)) AS VARCHAR), '(\\.\\d)0$', '\\1')
+      || ' vs calculado R$' ||
+      regexp_replace(CAST(CAST(cofins_valor_calculado AS DECIMAL(20,2)) AS VARCHAR), '(\\.\\d)0$', '\\1')
+      || ' (dif: R$' ||
+      regexp_replace(CAST(CAST(cofins_divergencia AS DECIMAL(20,2)) AS VARCHAR), '(\\.\\d)0$', '\\1')
+      || ')' END AS p3
+  FROM alerts
+)
+SELECT chave_acesso, num_item, concat_ws(' | ', p1, p2, p3) AS descricao_problema FROM texts"""
+
+# Store diagnostics.
+
+ORPHAN_ITEMS = f"""SELECT i.chave_acesso, count(*) AS qtd_itens,
+  round({_xsum('i.valor_produto')} * 100) / 100 AS valor_total,
+  min(i.carregado_em) AS primeiro_carregamento
+FROM nfe_itens i ANTI JOIN nfe_cabecalho h ON i.chave_acesso = h.chave_acesso
+GROUP BY i.chave_acesso"""
+
+HEADERS_WITHOUT_ITEMS = """SELECT h.chave_acesso, h.emit_cnpj, h.emit_nome, h.data_emissao, h.ambiente,
+  h.arquivo_origem
+FROM nfe_cabecalho h ANTI JOIN nfe_itens i ON h.chave_acesso = i.chave_acesso"""
+
+SUPPLIER_NAME_CONFLICTS = """SELECT emit_cnpj, count(DISTINCT emit_nome) AS qtd_nomes,
+  list_sort(list(DISTINCT emit_nome) FILTER (WHERE emit_nome IS NOT NULL)) AS nomes,
+  count(*) AS qtd_notas
+FROM nfe_cabecalho WHERE emit_cnpj IS NOT NULL
+GROUP BY emit_cnpj HAVING count(DISTINCT emit_nome) >= 2"""
+
+TOTALS_RECONCILIATION = f"""WITH sums AS (
+  SELECT chave_acesso,
+    {_xsum('valor_produto')} AS itens_vprod,
+    {_xsum('icms_valor_declarado')} AS itens_icms,
+    {_xsum('pis_valor_declarado')} AS itens_pis,
+    {_xsum('cofins_valor_declarado')} AS itens_cofins
+  FROM nfe_itens GROUP BY chave_acesso
+),
+difs AS (
+  SELECT t.chave_acesso, s.itens_vprod, s.itens_icms, s.itens_pis, s.itens_cofins,
+    round((t.vprod_total - s.itens_vprod) * 100) / 100 AS dif_vprod,
+    round((t.icms_total - s.itens_icms) * 100) / 100 AS dif_icms,
+    round((t.pis_total - s.itens_pis) * 100) / 100 AS dif_pis,
+    round((t.cofins_total - s.itens_cofins) * 100) / 100 AS dif_cofins
+  FROM nfe_totais t LEFT JOIN sums s ON t.chave_acesso = s.chave_acesso
+)
+SELECT *, (abs(dif_vprod) > 0.02) OR (abs(dif_icms) > 0.02) OR (abs(dif_pis) > 0.02)
+  OR (abs(dif_cofins) > 0.02) AS divergente
+FROM difs"""
+
+LEDGER_UPSERT = """SELECT arquivo, arg_max(status, processado_em) AS status,
+  arg_max(detalhes, processado_em) AS detalhes, max(processado_em) AS processado_em
+FROM arquivos_processados GROUP BY arquivo"""
