@@ -295,3 +295,37 @@ def cfop_profile(audited: DataFrame, run_ts: _dt.datetime | None = None) -> Data
             "atualizado_em": _now(run_ts),
         }
     ).select(*CFOP_COLUMNS)
+
+
+# ---------------------------------------------------------------- display order
+
+
+def mart_ordering(
+    suppliers: DataFrame,
+    cfops: DataFrame,
+    months: DataFrame,
+    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
+) -> DataFrame:
+    """Display position of every row of the three marts: (mart, chave, posicao).
+
+    Suppliers by goods and CFOPs by value, both descending, use the
+    distributed numbering; months ascending use one window, since their count
+    is bounded by the calendar span of the data.  NULL values go last.
+    """
+    supplier_key = F.concat_ws(
+        "|", F.coalesce(F.col("emit_cnpj"), F.lit("")), F.coalesce(F.col("emit_nome"), F.lit(""))
+    )
+    ranked_suppliers = number_descending(
+        suppliers.select("emit_cnpj", "emit_nome", "total_mercadorias"),
+        "total_mercadorias", ["emit_cnpj", "emit_nome"], "posicao", rows_per_range,
+    ).select(F.lit("fornecedor").alias("mart"), supplier_key.alias("chave"), "posicao")
+    ranked_cfops = number_descending(
+        cfops.select("cfop", "valor_total"), "valor_total", ["cfop"], "posicao", rows_per_range
+    ).select(F.lit("cfop").alias("mart"), F.coalesce(F.col("cfop"), F.lit("")).alias("chave"), "posicao")
+    month_window = Window.orderBy(F.col("ano_mes").asc_nulls_last())
+    ranked_months = months.select(
+        F.lit("mensal").alias("mart"),
+        F.coalesce(F.col("ano_mes"), F.lit("")).alias("chave"),
+        F.row_number().over(month_window).cast("long").alias("posicao"),
+    )
+    return ranked_suppliers.unionByName(ranked_cfops).unionByName(ranked_months)

@@ -282,3 +282,13 @@ def severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def divergence_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quantiles of the alerts' total divergence."""
     return alert_ops.divergence_quantiles(_graded(spark, tables_dir))
+
+
+def mart_ordering(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Display positions of the supplier, CFOP and monthly mart rows."""
+    summary = _summary(spark, tables_dir)
+    return mart_ops.mart_ordering(
+        mart_ops.supplier_totals(summary),
+        mart_ops.cfop_profile(_audited(spark, tables_dir)),
+        mart_ops.monthly_trend(summary),
+    )

@@ -117,3 +117,15 @@ def test_money_rounding_halves_away_from_zero(spark):
     assert [tuple(r) for r in got] == [
         (0.13, "0.13"), (-2.5, "-2.5"), (10000000.0, "10000000.0"), (0.03, "0.03"), (12.5, "12.5"),
     ]
+
+
+def test_mart_ordering(spark, audited, summary):
+    rows = marts.mart_ordering(
+        marts.supplier_totals(summary), marts.cfop_profile(audited), marts.monthly_trend(summary)
+    ).collect()
+    got = {(r.mart, r.chave): r.posicao for r in rows}
+    assert got == {
+        ("fornecedor", "E2|Emitente Dois"): 1, ("fornecedor", "E1|Emitente Um"): 2,
+        ("cfop", "6102"): 1, ("cfop", "5405"): 2, ("cfop", "6101"): 3,
+        ("mensal", "2024-01"): 1, ("mensal", "2024-02"): 2,
+    }
