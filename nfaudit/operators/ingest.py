@@ -190,19 +190,34 @@ def winning_items(winners: DataFrame, run_ts=None) -> DataFrame:
     ).select(*tables.ITEM_SCHEMA.names)
 
 
-def upsert_headers(stored: DataFrame, winners: DataFrame, run_ts=None) -> DataFrame:
+def winning_keys(winners: DataFrame, key_limit: int = BROADCAST_NAME_LIMIT) -> DataFrame:
+    """The keys a load replaces, broadcast when their counted number is within the limit.
+
+    One run replaces at most as many keys as it accepted files, so the key set
+    is usually small next to the stores; broadcasting it lets the stores be
+    filtered where they lie instead of being shuffled.  Past the limit the
+    anti join shuffles as usual.
+    """
+    keys = winners.select("chave_acesso")
+    return F.broadcast(keys) if keys.count() <= key_limit else keys
+
+
+def upsert_headers(stored: DataFrame, winners: DataFrame, run_ts=None, keys: DataFrame | None = None) -> DataFrame:
     """Stored headers with every key that has a winning version replaced by it."""
-    keep = stored.join(winners.select("chave_acesso"), on="chave_acesso", how="left_anti")
+    keys = winning_keys(winners) if keys is None else keys
+    keep = stored.join(keys, on="chave_acesso", how="left_anti")
     return keep.unionByName(winning_headers(winners, run_ts))
 
 
-def upsert_totals(stored: DataFrame, winners: DataFrame, run_ts=None) -> DataFrame:
+def upsert_totals(stored: DataFrame, winners: DataFrame, run_ts=None, keys: DataFrame | None = None) -> DataFrame:
     """Stored totals with each winning key's totals taken from the same version."""
-    keep = stored.join(winners.select("chave_acesso"), on="chave_acesso", how="left_anti")
+    keys = winning_keys(winners) if keys is None else keys
+    keep = stored.join(keys, on="chave_acesso", how="left_anti")
     return keep.unionByName(winning_totals(winners, run_ts))
 
 
-def replace_items(stored: DataFrame, winners: DataFrame, run_ts=None) -> DataFrame:
+def replace_items(stored: DataFrame, winners: DataFrame, run_ts=None, keys: DataFrame | None = None) -> DataFrame:
     """Stored items with each winning key's whole item set replaced (possibly by none)."""
-    keep = stored.join(winners.select("chave_acesso"), on="chave_acesso", how="left_anti")
+    keys = winning_keys(winners) if keys is None else keys
+    keep = stored.join(keys, on="chave_acesso", how="left_anti")
     return keep.unionByName(winning_items(winners, run_ts))

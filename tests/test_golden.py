@@ -129,3 +129,21 @@ def test_mart_ordering(spark, audited, summary):
         ("cfop", "6102"): 1, ("cfop", "5405"): 2, ("cfop", "6101"): 3,
         ("mensal", "2024-01"): 1, ("mensal", "2024-02"): 2,
     }
+
+
+def test_marts_do_not_depend_on_partitioning(spark, sf001):
+    from nfaudit.plans import audit_jobs
+    from tests.conftest import rows_of
+
+    stamps = ["atualizado_em"]
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = rows_of(audit_jobs.supplier_tax_summary(spark, sf001), stamps)
+        one_cfop = rows_of(audit_jobs.cfop_profile(spark, sf001), stamps)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = rows_of(audit_jobs.supplier_tax_summary(spark, sf001), stamps)
+        many_cfop = rows_of(audit_jobs.cfop_profile(spark, sf001), stamps)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many and one_cfop == many_cfop
