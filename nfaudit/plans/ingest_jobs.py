@@ -1,7 +1,7 @@
 """Jobs over the landing folder and the file log: shredding, outcomes and the stores after a load.
 
 These jobs describe a load without writing it: each returns the rows a load
-of the given folder would produce.  ``nfaudit.plans.pipeline`` runs the load
+of the given folder would produce.  ``nfaudit.plans.runs`` runs the load
 for real and writes the stores.
 """
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from nfaudit.operators import ingest as ingest_ops
 from nfaudit.operators import quality
-from nfaudit.plans import pipeline, stores
+from nfaudit.plans import runs, stores
 from nfaudit.sinks import layers as layer_sink
 from nfaudit.sinks import publish
 from nfaudit.sources import landing, tables
@@ -82,7 +82,7 @@ def run_final_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = ingest_ops.ingest_outcomes(
         tables.landing(spark, tables_dir), tables.ledger(spark, tables_dir), landing.DEFAULT_LANDING_FOLDER
     )
-    return pipeline.run_report(outcomes, _layers(spark, tables_dir))
+    return runs.run_report(outcomes, _layers(spark, tables_dir))
 
 
 def scheduled_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,11 +93,11 @@ def scheduled_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     failed check keeps the marts from being published.
     """
     root = stores.scratch_dir(spark, "run")
-    report = pipeline.audit_run(
+    report = runs.audit_run(
         spark,
         tables.landing(spark, tables_dir),
         root,
-        pipeline.warehouse_folder(root),
+        runs.warehouse_folder(root),
         seed_dir=tables_dir,
         jdbc_url=_publish_url(spark),
         fail_on_error=False,

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from nfaudit.plans import pipeline, stores
+from nfaudit.plans import runs, stores
 from nfaudit.sources import tables
 from tests import invoices
 
@@ -38,17 +38,17 @@ def test_load_rerun_resend_and_retry(spark, root):
         [("a.xml", invoices.invoice(K1, 3)), ("b.xml", invoices.invoice(K2, 1)), ("bad.xml", invoices.MALFORMED),
          ("skip.XML", invoices.invoice(K3, 1)), ("empty.xml", b"")],
     )
-    r1 = pipeline.run_incremental_ingest(spark, first, root, folder=invoices.FOLDER, fail_on_error=False)
+    r1 = runs.run_incremental_ingest(spark, first, root, folder=invoices.FOLDER, fail_on_error=False)
     assert _outcomes(r1) == {
         "a.xml": ("sucesso", K1), "b.xml": ("sucesso", K2),
         "bad.xml": ("erro", None), "empty.xml": ("erro", None),
     }
     assert _items(spark, root) == [(K1, 1), (K1, 2), (K1, 3), (K2, 1)]
-    with pytest.raises(pipeline.IngestFailed):
-        pipeline.run_incremental_ingest(spark, first, root, folder=invoices.FOLDER)
+    with pytest.raises(runs.IngestFailed):
+        runs.run_incremental_ingest(spark, first, root, folder=invoices.FOLDER)
 
     # A second pass over the same folder loads nothing new.
-    r2 = pipeline.run_incremental_ingest(spark, first, root, folder=invoices.FOLDER, fail_on_error=False)
+    r2 = runs.run_incremental_ingest(spark, first, root, folder=invoices.FOLDER, fail_on_error=False)
     assert {k: v[0] for k, v in _outcomes(r2).items()} == {
         "a.xml": "ignorado", "b.xml": "ignorado", "bad.xml": "erro", "empty.xml": "erro",
     }
@@ -61,7 +61,7 @@ def test_load_rerun_resend_and_retry(spark, root):
         [("a_v2.xml", invoices.invoice(K1, 1)), ("c.xml", invoices.invoice(K3, 2, name="Primeiro")),
          ("d.xml", invoices.invoice(K3, 1, name="Segundo")), ("bad.xml", invoices.invoice(K2, 2))],
     )
-    r3 = pipeline.run_incremental_ingest(spark, second, root, folder=invoices.FOLDER)
+    r3 = runs.run_incremental_ingest(spark, second, root, folder=invoices.FOLDER)
     assert {k: v[0] for k, v in _outcomes(r3).items()} == {
         "a_v2.xml": "sucesso", "c.xml": "sucesso", "d.xml": "sucesso", "bad.xml": "sucesso",
     }
@@ -80,7 +80,7 @@ def test_load_rerun_resend_and_retry(spark, root):
 
 def test_seeded_store_keeps_untouched_keys(spark, root, sf0001):
     landing = tables.landing(spark, sf0001)
-    result = pipeline.run_incremental_ingest(spark, landing, root, seed_dir=sf0001, fail_on_error=False)
+    result = runs.run_incremental_ingest(spark, landing, root, seed_dir=sf0001, fail_on_error=False)
     winners = {r.chave_acesso for r in result.outcomes.filter("status = 'sucesso'").collect()}
     before = tables.headers(spark, sf0001)
     after = stores.read_store(spark, root, sf0001, tables.HEADERS)
@@ -113,4 +113,4 @@ def test_stream_restart_matches_batch(spark, root):
         "a.xml": ("sucesso", K1), "bad.xml": ("erro", None), "b.xml": ("sucesso", K2), "a_v2.xml": ("sucesso", K1),
     }
     assert _items(spark, stream_root) == [(K1, 1), (K2, 1)]
-    assert os.path.isdir(os.path.join(pipeline.warehouse_folder(stream_root), "gold_analise_cfop"))
+    assert os.path.isdir(os.path.join(runs.warehouse_folder(stream_root), "gold_analise_cfop"))
