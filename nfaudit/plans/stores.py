@@ -1,16 +1,19 @@
 """Where the stores live between runs.
 
-A store root holds:
-
-* ``snapshots/<run>/<table>``: the header, item and totals stores as written
-  by one run, each a complete Parquet table;
-* ``CURRENT``: the name of the last complete snapshot, written after it;
-* ``arquivos_processados/run=<run>``: the file log, appended per run.
-
-Before the first run the stores come from a seed folder (``<name>.parquet``
-files), or are empty.  A run writes its snapshot, then ``CURRENT``, then its
-log rows, so a run that dies half way is redone by the next one: its files
-are still pending and the snapshot it wrote is replaced.
+A store root holds the header, item and totals stores as Parquet tables
+partitioned by ``mes_chave``, the year and month (yyMM) written inside the
+access key at positions 3 to 6.  Every version of an invoice carries the
+same key, so all its rows sit in one partition, and a load rewrites only
+the months its keys fall in: Spark's dynamic partition overwrite replaces
+those partitions and leaves every other month untouched.  The file log is
+appended per run under ``arquivos_processados/run=<run>``.
+
+Before the first load the stores come from a seed folder (``<name>.parquet``
+files), or are empty; the first load writes them whole.
+
+Order of writes: stores, then the file log.  A run that dies half way
+leaves its files pending, so the next run loads them again; replacing a key
+by the same winning version is idempotent.
 """
 
 from __future__ import annotations
@@ -18,37 +21,60 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from nfaudit.sources import tables
 
 STORE_TABLES = (tables.HEADERS, tables.ITEMS, tables.TOTALS)
-CURRENT = "CURRENT"
+KEY_MONTH = "mes_chave"
+INITIALIZED = "_STORES_WRITTEN"
+
+# Touched months are collected to choose the partitions to rewrite; past
+# this many the load rewrites the stores whole instead.
+MAX_TOUCHED_MONTHS = 5_000
 
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def current_snapshot(store_root: str) -> str | None:
-    marker = os.path.join(store_root, CURRENT)
-    if not os.path.exists(marker):
-        return None
-    with open(marker, encoding="utf-8") as fh:
-        name = fh.read().strip()
-    return os.path.join(store_root, "snapshots", name) if name else None
+def key_month(chave: Column) -> Column:
+    """The partition of a key: its yyMM digits, or '_' for a key too short to have them."""
+    digits = F.regexp_replace(F.substring(chave, 3, 4), r"[^0-9A-Za-z]", "_")
+    return F.coalesce(F.nullif(digits, F.lit("")), F.lit("_"))
+
+
+def _stored_schema(name: str) -> T.StructType:
+    return T.StructType(tables.SCHEMAS[name].fields + [T.StructField(KEY_MONTH, T.StringType())])
+
+
+def is_initialized(store_root: str) -> bool:
+    return os.path.exists(os.path.join(store_root, INITIALIZED))
+
+
+def _read_partitioned(spark: SparkSession, store_root: str, name: str) -> DataFrame:
+    raw = spark.read.schema(_stored_schema(name)).parquet(os.path.join(store_root, name))
+    # Placeholder rows (NULL key) only keep an emptied month's partition written.
+    return raw.filter(F.col("chave_acesso").isNotNull())
 
 
 def read_store(spark: SparkSession, store_root: str, seed_dir: str | None, name: str) -> DataFrame:
-    """The current version of a store: last snapshot, else the seed, else empty."""
-    snap = current_snapshot(store_root)
-    if snap is not None:
-        return tables.read_table(spark, snap, name)
+    """The current version of a store: the partitioned store, else the seed, else empty."""
+    if is_initialized(store_root):
+        return _read_partitioned(spark, store_root, name).select(*tables.SCHEMAS[name].names)
     if seed_dir is not None:
         return tables.read_or_empty(spark, seed_dir, name)
     return tables.empty_table(spark, name)
 
 
+def read_months(spark: SparkSession, store_root: str, name: str, months: list[str]) -> DataFrame:
+    """The rows of the given key months only; partition pruning skips the rest."""
+    rows = _read_partitioned(spark, store_root, name).filter(F.col(KEY_MONTH).isin(*months))
+    return rows.select(*tables.SCHEMAS[name].names)
+
+
 def read_ledger(spark: SparkSession, store_root: str, seed_dir: str | None) -> DataFrame:
     """The seed log plus every run's appended rows."""
     seed = (
@@ -63,17 +89,51 @@ def read_ledger(spark: SparkSession, store_root: str, seed_dir: str | None) -> D
     return seed.unionByName(appended.select(*tables.LEDGER_SCHEMA.names))
 
 
-def write_snapshot(store_root: str, run_id: str, frames: dict[str, DataFrame]) -> None:
-    """Write a complete snapshot of the stores, then point ``CURRENT`` at it."""
-    base = os.path.join(store_root, "snapshots", run_id)
-    for name, frame in frames.items():
-        frame.write.mode("overwrite").parquet(os.path.join(base, f"{name}.parquet"))
+def touched_months(winners: DataFrame) -> list[str] | None:
+    """Key months a load writes to, or None when there are too many to list."""
+    months = winners.select(key_month(F.col("chave_acesso")).alias("m")).distinct()
+    got = [r["m"] for r in months.limit(MAX_TOUCHED_MONTHS + 1).collect()]
+    return None if len(got) > MAX_TOUCHED_MONTHS else got
+
+
+def _placeholders(spark: SparkSession, name: str, months: list[str]) -> DataFrame:
+    schema = _stored_schema(name)
+    return spark.createDataFrame([(None,) * (len(schema) - 1) + (m,) for m in months], schema)
+
+
+def write_whole(store_root: str, name: str, rows: DataFrame) -> None:
+    """Write a store in full, partitioned by key month."""
+    (
+        rows.withColumn(KEY_MONTH, key_month(F.col("chave_acesso")))
+        .write.mode("overwrite")
+        .partitionBy(KEY_MONTH)
+        .parquet(os.path.join(store_root, name))
+    )
+
+
+def overwrite_months(store_root: str, name: str, rows: DataFrame, months: list[str]) -> None:
+    """Replace exactly the given key months of a store with ``rows``.
+
+    ``rows`` is checkpointed first: its plan reads the partitions it is about
+    to replace, and the checkpoint, in the cluster's shared checkpoint folder,
+    cuts that loop.  Every listed month gets a placeholder row so a month left
+    with no rows is still rewritten (emptied) instead of kept.
+    """
+    spark = rows.sparkSession
+    keyed = rows.withColumn(KEY_MONTH, key_month(F.col("chave_acesso")))
+    staged = keyed.unionByName(_placeholders(spark, name, months)).checkpoint()
+    (
+        staged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(KEY_MONTH)
+        .parquet(os.path.join(store_root, name))
+    )
+
+
+def mark_initialized(store_root: str) -> None:
     os.makedirs(store_root, exist_ok=True)
-    marker = os.path.join(store_root, CURRENT)
-    staged = marker + f".{run_id}"
-    with open(staged, "w", encoding="utf-8") as fh:
-        fh.write(run_id)
-    os.replace(staged, marker)
+    with open(os.path.join(store_root, INITIALIZED), "w", encoding="utf-8") as fh:
+        fh.write("partitioned by " + KEY_MONTH + "\n")
 
 
 def append_ledger(store_root: str, run_id: str, rows: DataFrame) -> None:

@@ -114,3 +114,26 @@ def test_stream_restart_matches_batch(spark, root):
     }
     assert _items(spark, stream_root) == [(K1, 1), (K2, 1)]
     assert os.path.isdir(os.path.join(runs.warehouse_folder(stream_root), "gold_analise_cfop"))
+
+
+def _listing(folder):
+    return sorted(
+        (name, os.path.getmtime(os.path.join(folder, name)))
+        for name in os.listdir(folder)
+        if name.endswith(".parquet")
+    )
+
+
+def test_load_rewrites_only_touched_months(spark, root):
+    first = invoices.landing_rows(spark, [("a.xml", invoices.invoice(K1, 2)), ("b.xml", invoices.invoice(K2, 2))])
+    runs.run_incremental_ingest(spark, first, root, folder=invoices.FOLDER)
+    k2_items = os.path.join(root, tables.ITEMS, "mes_chave=2222")
+    before = _listing(k2_items)
+    assert before
+    # A resend of K1 with no items empties K1's month and leaves K2's files alone.
+    second = invoices.landing_rows(spark, [("a_v2.xml", invoices.invoice(K1, 0))], minute=5)
+    runs.run_incremental_ingest(spark, second, root, folder=invoices.FOLDER)
+    assert _items(spark, root) == [(K2, 1), (K2, 2)]
+    assert _listing(k2_items) == before
+    heads = {r.chave_acesso: r.arquivo_origem for r in stores.read_store(spark, root, None, tables.HEADERS).collect()}
+    assert heads == {K1: "a_v2.xml", K2: "b.xml"}
