@@ -20,6 +20,7 @@ import datetime as _dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from nfaudit.sources import documents, landing, tables
 
@@ -106,6 +107,8 @@ def ingest_outcomes(
 
     Files already done are 'ignorado' and are not read again; the others are
     parsed and either load ('sucesso') or are set aside ('erro') with a reason.
+    The result is persisted: winners, replaced keys, counts and log rows all
+    read it, and parsing is the expensive step.
     """
     files = landing.invoice_files(landing_files, folder)
     pending = pending_names(files, ledger)
@@ -122,7 +125,7 @@ def ingest_outcomes(
         F.lit(None).cast("string").alias("chave_acesso"),
         F.lit(None).cast(judged.schema["inf"].dataType).alias("inf"),
     )
-    return judged.unionByName(skipped)
+    return judged.unionByName(skipped).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def ingest_summary(outcomes: DataFrame) -> DataFrame:
