@@ -182,3 +182,31 @@ def months_touched(winners: DataFrame, stored_headers: DataFrame) -> DataFrame:
         .groupBy("emit_cnpj", "ano_mes")
         .agg(F.count_distinct("chave_acesso").alias("qtd_chaves"))
     )
+
+
+def invoice_month_moves(winners: DataFrame, stored_headers: DataFrame) -> DataFrame:
+    """Stored invoices whose winning resend changes their issuer or issue month.
+
+    Such a resend restates two cells of the monthly and supplier marts: the
+    one the invoice leaves and the one it joins.
+    """
+    new = winners.select(
+        "chave_acesso",
+        F.col("arquivo").alias("arquivo_vencedor"),
+        documents.text_of(documents.first(F.col("inf.emit"))["CNPJ"]).alias("emit_cnpj_depois"),
+        dates.wall_clock_month(documents.text_of(documents.first(F.col("inf.ide"))["dhEmi"])).alias("ano_mes_depois"),
+    )
+    old = stored_headers.select(
+        "chave_acesso",
+        F.col("arquivo_origem").alias("arquivo_anterior"),
+        F.col("emit_cnpj").alias("emit_cnpj_antes"),
+        dates.wall_clock_month(F.col("data_emissao")).alias("ano_mes_antes"),
+    )
+    joined = new.join(old, on="chave_acesso", how="inner")
+    moved = ~F.col("emit_cnpj_antes").eqNullSafe(F.col("emit_cnpj_depois")) | ~F.col("ano_mes_antes").eqNullSafe(
+        F.col("ano_mes_depois")
+    )
+    return joined.filter(moved).select(
+        "chave_acesso", "arquivo_anterior", "arquivo_vencedor",
+        "emit_cnpj_antes", "ano_mes_antes", "emit_cnpj_depois", "ano_mes_depois",
+    )

@@ -329,3 +329,34 @@ def mart_ordering(
         F.row_number().over(month_window).cast("long").alias("posicao"),
     )
     return ranked_suppliers.unionByName(ranked_cfops).unionByName(ranked_months)
+
+
+# ---------------------------------------------------------------- issuer reports
+
+
+def cfop_direction_balance(audited: DataFrame) -> DataFrame:
+    """Per issuer and CFOP category (direction and scope): items and goods value.
+
+    Production items only.  An issuer whose entries (returns) rival its exits
+    stands out at a glance.
+    """
+    rows = production_only(audited)
+    return rows.groupBy("emit_cnpj", "cfop_categoria").agg(
+        F.count(F.lit(1)).alias("qtd_itens"),
+        F.count_distinct("chave_acesso").alias("qtd_notas"),
+        r2(exact_sum("valor_produto")).alias("valor_total"),
+    )
+
+
+def supplier_alert_profile(graded_alerts: DataFrame) -> DataFrame:
+    """Per issuer id and name: alerts by severity and the divergence they add up to."""
+    from nfaudit.functions import labels
+
+    return graded_alerts.groupBy("emit_cnpj", "emit_nome").agg(
+        F.count(F.lit(1)).alias("qtd_alertas"),
+        F.count_if(F.col("severidade") == labels.SEVERITY_HIGH).alias("qtd_alta"),
+        F.count_if(F.col("severidade") == labels.SEVERITY_MEDIUM).alias("qtd_media"),
+        F.count_if(F.col("severidade") == labels.SEVERITY_LOW).alias("qtd_baixa"),
+        r2(exact_sum("divergencia_total_abs")).alias("divergencia_total"),
+        F.max("divergencia_total_abs").alias("maior_divergencia"),
+    )

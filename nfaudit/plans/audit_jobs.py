@@ -292,3 +292,13 @@ def mart_ordering(spark: SparkSession, tables_dir: str) -> DataFrame:
         mart_ops.cfop_profile(_audited(spark, tables_dir)),
         mart_ops.monthly_trend(summary),
     )
+
+
+def cfop_direction_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per issuer, items and goods value by CFOP direction and scope."""
+    return mart_ops.cfop_direction_balance(_audited(spark, tables_dir))
+
+
+def supplier_alert_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier, alerts by severity and their total divergence."""
+    return mart_ops.supplier_alert_profile(_graded(spark, tables_dir))

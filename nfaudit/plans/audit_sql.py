@@ -367,3 +367,18 @@ FROM difs"""
 LEDGER_UPSERT = """SELECT arquivo, arg_max(status, processado_em) AS status,
   arg_max(detalhes, processado_em) AS detalhes, max(processado_em) AS processado_em
 FROM arquivos_processados GROUP BY arquivo"""
+
+CFOP_DIRECTION_BALANCE = f"""WITH {_AUDITED}
+SELECT emit_cnpj, cfop_categoria, count(*) AS qtd_itens, count(DISTINCT chave_acesso) AS qtd_notas,
+  round({_xsum('valor_produto')} * 100) / 100 AS valor_total
+FROM audited WHERE flag_nota_homologacao = false
+GROUP BY emit_cnpj, cfop_categoria"""
+
+SUPPLIER_ALERT_PROFILE = f"""WITH {_ALERTS}
+SELECT emit_cnpj, emit_nome, count(*) AS qtd_alertas,
+  count(*) FILTER (WHERE severidade = 'ALTA') AS qtd_alta,
+  count(*) FILTER (WHERE severidade = 'MÉDIA') AS qtd_media,
+  count(*) FILTER (WHERE severidade = 'BAIXA') AS qtd_baixa,
+  round({_xsum('divergencia_total_abs')} * 100) / 100 AS divergencia_total,
+  max(divergencia_total_abs) AS maior_divergencia
+FROM alerts GROUP BY emit_cnpj, emit_nome"""

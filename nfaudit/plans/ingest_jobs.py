@@ -192,3 +192,8 @@ def supplier_name_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Declared totals compared with the sums of the stored items."""
     return diagnostics.totals_reconciliation(tables.totals(spark, tables_dir), tables.items(spark, tables_dir))
+
+
+def invoice_month_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored invoices that a resend in the landing folder moves to another issuer or month."""
+    return diagnostics.invoice_month_moves(_winners(spark, tables_dir), tables.headers(spark, tables_dir))

@@ -11,7 +11,9 @@ NS = "http://www.portalfiscal.inf.br/nfe"
 FOLDER = "/landing/nfe"
 
 
-def invoice(key: str, items: int, issuer: str = "11111111000191", name: str = "Emitente", day: int = 10) -> bytes:
+def invoice(
+    key: str, items: int, issuer: str = "11111111000191", name: str = "Emitente", day: int = 10, month: int = 1
+) -> bytes:
     dets = "".join(
         f'<det nItem="{i}"><prod><cProd>P{i}</cProd><xProd>Item {i}</xProd><NCM>84713012</NCM>'
         f"<CFOP>5102</CFOP><uCom>UN</uCom><qCom>1</qCom><vUnCom>100.00</vUnCom><vProd>100.00</vProd></prod>"
@@ -22,7 +24,7 @@ def invoice(key: str, items: int, issuer: str = "11111111000191", name: str = "E
     )
     return (
         f'<?xml version="1.0" encoding="UTF-8"?><nfeProc xmlns="{NS}"><NFe><infNFe Id="NFe{key}">'
-        f"<ide><nNF>1</nNF><serie>1</serie><dhEmi>2024-01-{day:02d}T10:00:00-03:00</dhEmi><natOp>VENDA</natOp>"
+        f"<ide><nNF>1</nNF><serie>1</serie><dhEmi>2024-{month:02d}-{day:02d}T10:00:00-03:00</dhEmi><natOp>VENDA</natOp>"
         f"<tpNF>1</tpNF><tpAmb>1</tpAmb></ide><emit><CNPJ>{issuer}</CNPJ><xNome>{name}</xNome><IE>1</IE></emit>"
         f"<dest><CNPJ>22222222000191</CNPJ><xNome>Destinatario</xNome><IE>2</IE></dest>{dets}"
         f"<total><ICMSTot><vBC>0</vBC><vICMS>0</vICMS><vPIS>0</vPIS><vCOFINS>0</vCOFINS>"

@@ -46,6 +46,8 @@ CASES = {
     "alert_severity": (audit_jobs.alert_severity, audit_sql.ALERT_SEVERITY),
     "alert_message": (audit_jobs.alert_message, audit_sql.ALERT_MESSAGE),
     "severity_counts": (audit_jobs.severity_counts, audit_sql.SEVERITY_COUNTS),
+    "cfop_direction_balance": (audit_jobs.cfop_direction_balance, audit_sql.CFOP_DIRECTION_BALANCE),
+    "supplier_alert_profile": (audit_jobs.supplier_alert_profile, audit_sql.SUPPLIER_ALERT_PROFILE),
     "orphan_items": (None, audit_sql.ORPHAN_ITEMS),
     "headers_without_items": (None, audit_sql.HEADERS_WITHOUT_ITEMS),
     "supplier_name_conflicts": (None, audit_sql.SUPPLIER_NAME_CONFLICTS),
