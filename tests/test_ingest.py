@@ -142,7 +142,7 @@ def test_load_rewrites_only_touched_months(spark, root):
 def test_resends_that_move_an_invoice_are_listed(spark):
     from nfaudit.operators import diagnostics, ingest
 
-    stored = golden_headers = spark.createDataFrame(
+    stored = spark.createDataFrame(
         [(K1, "1", "1", "2024-01-10T10:00:00-03:00", "VENDA", "1", "1", "11111111000191", "Emitente", "1",
           None, None, None, "a.xml", None),
          (K2, "1", "1", "2024-01-10T10:00:00-03:00", "VENDA", "1", "1", "11111111000191", "Emitente", "1",
@@ -155,6 +155,5 @@ def test_resends_that_move_an_invoice_are_listed(spark):
     )
     empty_ledger = tables.empty_table(spark, tables.LEDGER)
     winners = ingest.winning_versions(ingest.ingest_outcomes(landing_rows, empty_ledger, invoices.FOLDER))
-    moves = [tuple(r) for r in diagnostics.invoice_month_moves(winners, golden_headers).collect()]
+    moves = [tuple(r) for r in diagnostics.invoice_month_moves(winners, stored).collect()]
     assert moves == [(K1, "a.xml", "a_v2.xml", "11111111000191", "2024-01", "11111111000191", "2024-02")]
-    assert stored is golden_headers
