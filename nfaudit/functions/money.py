@@ -19,6 +19,8 @@ EXACT_SUM_TYPE = "decimal(18,6)"
 WIDE_SUM_TYPE = "decimal(28,6)"
 
 _INF = float("inf")
+# Largest magnitude summed exactly; decimal(18, 6) holds up to 10^12.
+_EXACT_LIMIT = 1e12
 
 
 def _as_column(c: Column | str) -> Column:
@@ -50,15 +52,15 @@ def is_finite(c: Column | str) -> Column:
 def exact_sum(c: Column | str, decimal_type: str = EXACT_SUM_TYPE) -> Column:
     """Sum of doubles computed exactly in decimal, returned as a double.
 
-    NULLs are skipped and an all-NULL group gives NULL.  ``exact_sum`` is an
-    aggregate; as a window function over ``Window.partitionBy()`` it gives a
-    grand total.  A group holding NaN
-    or an infinity falls back to the plain double sum, which carries the
-    non-finite value through as any double sum would.
+    NULLs are skipped and an all-NULL group gives NULL.  A group holding NaN,
+    an infinity or an amount too large for the exact type falls back to the
+    plain double sum, which carries such values through as any double sum
+    would, instead of failing the job on a decimal overflow.
     """
     col = _as_column(c).cast("double")
-    finite = F.when(is_finite(col), col)
-    has_non_finite = F.max(F.when(col.isNotNull() & ~is_finite(col), F.lit(1)))
+    exact_ok = is_finite(col) & (F.abs(col) < F.lit(_EXACT_LIMIT))
+    finite = F.when(exact_ok, col)
+    has_non_finite = F.max(F.when(col.isNotNull() & ~exact_ok, F.lit(1)))
     return F.when(has_non_finite.isNotNull(), F.sum(col)).otherwise(
         F.sum(finite.cast(decimal_type)).cast("double")
     )
@@ -86,5 +88,7 @@ def plain_amount_text(c: Column | str) -> Column:
     Amounts are cents, so two decimals always give the value back; one
     trailing zero is then dropped (420.00 -> 420.0, 12.50 -> 12.5, 0.03 stays).
     """
-    text = _as_column(c).cast("double").cast("decimal(20,2)").cast("string")
-    return F.regexp_replace(text, r"(\.\d)0$", "$1")
+    value = _as_column(c).cast("double")
+    text = value.try_cast("decimal(20,2)").cast("string")
+    # Beyond decimal(20, 2), or for NaN and infinities, Spark's own text is used.
+    return F.coalesce(F.regexp_replace(text, r"(\.\d)0$", "$1"), value.cast("string"))

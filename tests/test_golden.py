@@ -147,3 +147,13 @@ def test_marts_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many and one_cfop == many_cfop
+
+
+def test_absurd_amounts_do_not_fail_the_sums(spark):
+    from nfaudit.functions.money import exact_sum, plain_amount_text
+
+    df = spark.createDataFrame([("a", 1e30), ("a", 1.0), ("b", float("nan")), ("c", 0.1), ("c", 0.2)], "k string, x double")
+    got = {r.k: r.s for r in df.groupBy("k").agg(exact_sum("x").alias("s")).collect()}
+    assert got["a"] == 1e30 and got["b"] != got["b"] and got["c"] == 0.3
+    texts = [r.t for r in df.select(plain_amount_text(F.col("x")).alias("t")).collect()]
+    assert texts[0] is not None and texts[1] == "1.0" and texts[2] == "NaN"
