@@ -82,10 +82,14 @@ def outcome_rows(outcomes: DataFrame, run_ts=None) -> DataFrame:
 # ------------------------------------------------------------------ files
 
 
+def done_names(ledger: DataFrame) -> DataFrame:
+    """File names whose latest logged outcome includes a success."""
+    return latest_outcomes(ledger).filter(F.col("done")).select("arquivo")
+
+
 def pending_names(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """Invoice files whose latest outcome is not a success (names and paths only)."""
-    done = latest_outcomes(ledger).filter(F.col("done")).select("arquivo")
-    return files.select("arquivo", "path").join(done, on="arquivo", how="left_anti")
+    return files.select("arquivo", "path").join(done_names(ledger), on="arquivo", how="left_anti")
 
 
 def _pick_pending(files: DataFrame, pending: DataFrame, name_limit: int) -> DataFrame:
@@ -111,14 +115,15 @@ def ingest_outcomes(
     read it, and parsing is the expensive step.
     """
     files = landing.invoice_files(landing_files, folder)
-    pending = pending_names(files, ledger)
+    done = done_names(ledger)
+    pending = files.select("arquivo", "path").join(done, on="arquivo", how="left_anti")
     to_read = _pick_pending(files, pending, name_limit)
     judged = documents.assessed_documents(to_read).select(
         "arquivo", "path", "modification_time", "status", "motivo",
         F.when(F.col("status") == STATUS_SUCCESS, F.col("chave_acesso")).alias("chave_acesso"),
         F.when(F.col("status") == STATUS_SUCCESS, F.col("inf")).alias("inf"),
     )
-    skipped = files.join(pending.select("arquivo"), on="arquivo", how="left_anti").select(
+    skipped = files.join(done, on="arquivo", how="left_semi").select(
         "arquivo", "path", "modification_time",
         F.lit(STATUS_SKIPPED).alias("status"),
         F.lit(None).cast("string").alias("motivo"),
