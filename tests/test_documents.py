@@ -57,6 +57,19 @@ def test_headers_items_totals(shredded):
     assert tots == want_tots
 
 
+def test_valid_documents(spark, shredded):
+    assessed, _ = shredded
+    contents = {r.arquivo: bytes(r.content) for r in assessed.select("arquivo", "content").collect()}
+    want = {}
+    for name, content in contents.items():
+        kept, chave, count = xml_brute_force.is_valid(content)
+        if kept:
+            want[name] = (chave, count)
+    got = {r.arquivo: (r.chave_acesso, r.qtd_itens)
+           for r in assessed.filter(F.col("is_valid")).select("arquivo", "chave_acesso", "qtd_itens").collect()}
+    assert got == want
+
+
 def test_every_rejection_has_a_reason(shredded):
     assessed, _ = shredded
     bad = assessed.filter(

@@ -111,3 +111,34 @@ def read(content: bytes):
         _num(tot, f"{Q}vCOFINS"), _num(tot, f"{Q}vProd"), _num(tot, f"{Q}vNF"),
     )
     return ("sucesso", chave, header, items, totals)
+
+
+def is_valid(content: bytes):
+    """(kept, chave, det count) under the looser rule for valid documents.
+
+    Kept: well-formed, an infNFe in the NF-e namespace with ide, emit, dest and
+    total/ICMSTot, every det with prod, every nItem present an integer.  The
+    key may be missing and item numbers may repeat.
+    """
+    if not content:
+        return (False, None, None)
+    try:
+        root = ET.fromstring(content)
+    except ET.ParseError:
+        return (False, None, None)
+    inf = root.find(f".//{Q}infNFe")
+    if inf is None:
+        return (False, None, None)
+    if any(inf.find(f"{Q}{tag}") is None for tag in ("ide", "emit", "dest")):
+        return (False, None, None)
+    if inf.find(f".//{Q}total/{Q}ICMSTot") is None:
+        return (False, None, None)
+    dets = inf.findall(f"{Q}det")
+    for d in dets:
+        if d.find(f"{Q}prod") is None:
+            return (False, None, None)
+        n = (d.get("nItem") or "").strip()
+        if n and (not re.match(r"^[+-]?\d+$", n) or not -(2**31) <= int(n) < 2**31):
+            return (False, None, None)
+    ident = inf.get("Id") or ""
+    return (True, ident.replace("NFe", "") if ident else None, len(dets))
