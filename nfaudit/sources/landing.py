@@ -44,14 +44,21 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """List and read the ``*.xml`` files directly inside ``folder`` (not recursive).
 
     Spark's file source skips zero-byte files and names starting with ``_``
-    or ``.``, so such files never reach the ledger when read this way.
+    or ``.``, so such files never reach the ledger when read this way.  The
+    source calls the arrival time ``modificationTime``; it is renamed to the
+    stored column name.
     """
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", f"*{INVOICE_SUFFIX}")
         .option("recursiveFileLookup", "false")
         .load(folder)
-        .select("path", "modification_time", "length", "content")
+        .select(
+            "path",
+            F.col("modificationTime").alias("modification_time"),
+            "length",
+            "content",
+        )
     )
 
 

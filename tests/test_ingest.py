@@ -157,3 +157,50 @@ def test_resends_that_move_an_invoice_are_listed(spark):
     winners = ingest.winning_versions(ingest.ingest_outcomes(landing_rows, empty_ledger, invoices.FOLDER))
     moves = [tuple(r) for r in diagnostics.invoice_month_moves(winners, stored).collect()]
     assert moves == [(K1, "a.xml", "a_v2.xml", "11111111000191", "2024-01", "11111111000191", "2024-02")]
+
+
+def test_audit_run_over_a_real_folder(spark, root):
+    from nfaudit.sources import landing
+
+    folder = os.path.join(root, "landing")
+    os.makedirs(os.path.join(folder, "processados"))
+    files = {
+        "a.xml": invoices.invoice(K1, 2),
+        "b.xml": invoices.invoice(K2, 1, issuer="33333333000191", name="Outro"),
+        "c.XML": invoices.invoice(K3, 1),
+        "_d.xml": invoices.invoice(K3, 1),
+        "empty.xml": b"",
+        os.path.join("processados", "e.xml"): invoices.invoice(K3, 1),
+    }
+    for name, content in files.items():
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    read = landing.read_landing_folder(spark, folder)
+    names = sorted(r.arquivo for r in landing.invoice_files(read, folder).collect())
+    # Spark's file source skips '_' names and zero-byte files; subfolders and '.XML' are not invoices.
+    assert names == ["a.xml", "b.xml"]
+    report = runs.audit_run(
+        spark, read, os.path.join(root, "stores"), os.path.join(root, "wh"), folder=folder,
+        fail_on_error=False, strict=False,
+    )
+    rows = {(r.secao, r.item): r.valor for r in report.collect()}
+    assert rows[("arquivos", "sucesso")] == "2"
+    again = runs.audit_run(spark, read, os.path.join(root, "stores"), os.path.join(root, "wh"), folder=folder)
+    assert again is None
+
+
+def test_stream_over_a_real_folder(spark, root):
+    from nfaudit.streaming import ingest_stream
+
+    folder = os.path.join(root, "arriving")
+    os.makedirs(folder)
+    for name, content in (("a.xml", invoices.invoice(K1, 1)), ("b.xml", invoices.MALFORMED)):
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    q = ingest_stream.start_stream_ingest(
+        ingest_stream.landing_stream(spark, folder), os.path.join(root, "s"), os.path.join(root, "ck"),
+        folder=folder, refresh=False, available_now=True,
+    )
+    q.awaitTermination()
+    got = {r.arquivo: r.status for r in ingest_stream.stream_outcomes(spark, os.path.join(root, "s")).collect()}
+    assert got == {"a.xml": "sucesso", "b.xml": "erro"}
