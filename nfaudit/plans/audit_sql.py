@@ -364,9 +364,11 @@ SELECT *, (abs(dif_vprod) > 0.02) OR (abs(dif_icms) > 0.02) OR (abs(dif_pis) > 0
   OR (abs(dif_cofins) > 0.02) AS divergente
 FROM difs"""
 
-LEDGER_UPSERT = """SELECT arquivo, arg_max(status, processado_em) AS status,
-  arg_max(detalhes, processado_em) AS detalhes, max(processado_em) AS processado_em
-FROM arquivos_processados GROUP BY arquivo"""
+LEDGER_UPSERT = """SELECT arquivo, status, detalhes, processado_em FROM (
+  SELECT *, row_number() OVER (PARTITION BY arquivo
+    ORDER BY processado_em DESC, status DESC, detalhes DESC NULLS LAST) AS rn
+  FROM arquivos_processados
+) WHERE rn = 1"""
 
 CFOP_DIRECTION_BALANCE = f"""WITH {_AUDITED}
 SELECT emit_cnpj, cfop_categoria, count(*) AS qtd_itens, count(DISTINCT chave_acesso) AS qtd_notas,

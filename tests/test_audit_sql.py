@@ -71,7 +71,4 @@ def test_job_matches_reference_sql(spark, name, scale):
     tables_dir = os.path.join(data_root(), scale)
     df = _job(name)(spark, tables_dir)
     drop = [c for c in df.columns if c in STAMPS]
-    if name == "ledger_upsert":
-        # Rows tied on the latest time may keep either detail; compare the fixed part.
-        drop += ["detalhes", "status"]
     assert_same_as_sql(df, tables_dir, CASES[name][1], drop=drop)
