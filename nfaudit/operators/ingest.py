@@ -213,19 +213,19 @@ def winning_keys(winners: DataFrame, key_limit: int = BROADCAST_NAME_LIMIT) -> D
 def upsert_headers(stored: DataFrame, winners: DataFrame, run_ts=None, keys: DataFrame | None = None) -> DataFrame:
     """Stored headers with every key that has a winning version replaced by it."""
     keys = winning_keys(winners) if keys is None else keys
-    keep = stored.join(keys, on="chave_acesso", how="left_anti")
+    keep = stored.join(keys, on="chave_acesso", how="left_anti").select(*stored.columns)
     return keep.unionByName(winning_headers(winners, run_ts))
 
 
 def upsert_totals(stored: DataFrame, winners: DataFrame, run_ts=None, keys: DataFrame | None = None) -> DataFrame:
     """Stored totals with each winning key's totals taken from the same version."""
     keys = winning_keys(winners) if keys is None else keys
-    keep = stored.join(keys, on="chave_acesso", how="left_anti")
+    keep = stored.join(keys, on="chave_acesso", how="left_anti").select(*stored.columns)
     return keep.unionByName(winning_totals(winners, run_ts))
 
 
 def replace_items(stored: DataFrame, winners: DataFrame, run_ts=None, keys: DataFrame | None = None) -> DataFrame:
     """Stored items with each winning key's whole item set replaced (possibly by none)."""
     keys = winning_keys(winners) if keys is None else keys
-    keep = stored.join(keys, on="chave_acesso", how="left_anti")
+    keep = stored.join(keys, on="chave_acesso", how="left_anti").select(*stored.columns)
     return keep.unionByName(winning_items(winners, run_ts))
