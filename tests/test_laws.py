@@ -68,6 +68,7 @@ def test_surrogate_ids_are_stable_and_distinct(spark, sf001):
 
 
 def test_directory_scan_keeps_direct_xml_files_only(spark):
+    # Made-up listing: the names only exercise the folder and extension rules.
     rows = [
         ("/data/landing/nfe/a.xml", 1), ("/data/landing/nfe/_b.xml", 0), ("/data/landing/nfe/c.XML", 1),
         ("/data/landing/nfe/d.xml.bak", 1), ("/data/landing/nfe/sub/e.xml", 1), ("file:/data/landing/nfe/f.xml", 1),
@@ -81,6 +82,7 @@ def test_directory_scan_keeps_direct_xml_files_only(spark):
 
 def test_pending_files_follow_the_latest_outcome(spark):
     t0, t1 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    # Made-up file log: each name exercises one rule of the latest outcome.
     ledger = spark.createDataFrame(
         [
             ("ok_then_error.xml", "sucesso", None, t0), ("ok_then_error.xml", "erro", "x", t1),
