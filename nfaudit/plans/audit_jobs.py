@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nfaudit.functions import labels
 from nfaudit.operators import alerts as alert_ops
 from nfaudit.operators import approximate
 from nfaudit.operators import audit as audit_ops
@@ -74,14 +75,14 @@ def inconsistency_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cfop_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direction and scope of each item's operation code."""
     items = _items(spark, tables_dir)
-    return items.select(*ITEM_KEY, "cfop", audit_ops.labels.cfop_category(F.col("cfop")).alias("cfop_categoria"))
+    return items.select(*ITEM_KEY, "cfop", labels.cfop_category(F.col("cfop")).alias("cfop_categoria"))
 
 
 def cfop_description(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Description of each item's operation code."""
     items = _items(spark, tables_dir)
     return items.select(
-        *ITEM_KEY, "cfop", audit_ops.labels.cfop_description(F.col("cfop")).alias("cfop_descricao")
+        *ITEM_KEY, "cfop", labels.cfop_description(F.col("cfop")).alias("cfop_descricao")
     )
 
 
@@ -89,7 +90,7 @@ def ncm_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Product chapter name of each item."""
     items = _items(spark, tables_dir)
     return items.select(
-        *ITEM_KEY, "ncm", audit_ops.labels.ncm_category(F.col("ncm")).alias("ncm_categoria")
+        *ITEM_KEY, "ncm", labels.ncm_category(F.col("ncm")).alias("ncm_categoria")
     )
 
 
