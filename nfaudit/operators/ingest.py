@@ -114,7 +114,7 @@ def ingest_outcomes(
     The result is persisted: winners, replaced keys, counts and log rows all
     read it, and parsing is the expensive step.
     """
-    files = landing.invoice_files(landing_files, folder)
+    files = documents.spread_for_parsing(landing.invoice_files(landing_files, folder))
     done = done_names(ledger)
     pending = files.select("arquivo", "path").join(done, on="arquivo", how="left_anti")
     to_read = _pick_pending(files, pending, name_limit)

@@ -23,7 +23,7 @@ def _files(spark, tables_dir) -> DataFrame:
 
 
 def _assessed(spark, tables_dir) -> DataFrame:
-    return documents.assessed_documents(_files(spark, tables_dir))
+    return documents.assessed_documents(documents.spread_for_parsing(_files(spark, tables_dir)))
 
 
 def _accepted(spark, tables_dir) -> DataFrame:

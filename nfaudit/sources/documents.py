@@ -129,7 +129,10 @@ def spread_for_parsing(files: DataFrame) -> DataFrame:
     Parsing costs milliseconds per file, far more than moving its bytes, so a
     landing table stored as a few large Parquet files is redistributed round
     robin before ``from_xml``.  A folder read file by file already arrives
-    in many partitions and is left as it is.
+    in many partitions and is left as it is.  Call it on the file listing
+    itself, before any join: finding the partition count of a joined plan
+    would run the join.  Jobs that only need names and paths still read no
+    bytes, since Catalyst prunes ``content`` below the repartition.
     """
     parallelism = files.sparkSession.sparkContext.defaultParallelism
     if files.rdd.getNumPartitions() < parallelism:
@@ -139,7 +142,7 @@ def spread_for_parsing(files: DataFrame) -> DataFrame:
 
 def parse_documents(files: DataFrame, content_col: str = "content") -> DataFrame:
     """Add ``doc`` (the parsed document) and ``_text``; one ``from_xml`` per file."""
-    with_text = spread_for_parsing(files).withColumn("_text", decoded_text(F.col(content_col)))
+    with_text = files.withColumn("_text", decoded_text(F.col(content_col)))
     parsed = F.from_xml(F.col("_text"), DOCUMENT_SCHEMA, _XML_OPTIONS)
     return with_text.select("*", F.explode(F.array(parsed)).alias("doc"))
 
