@@ -20,7 +20,7 @@ def _norm(v):
     return v
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=os.environ.get("XML_CHECK_SCALES", "sf0.01,odd").split(","))
 def shredded(request, spark):
     d = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     files = landing.invoice_files(tables.landing(spark, d), FOLDER)

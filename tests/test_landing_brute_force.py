@@ -73,7 +73,7 @@ class Expected:
         self.totals = {r["chave_acesso"]: r for r in _table(d, "nfe_totais")}
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+@pytest.fixture(scope="module", params=os.environ.get("LOAD_CHECK_SCALES", "sf0.01,odd").split(","))
 def case(request):
     d = os.path.join(os.environ["TEST_DATA_DIR"], request.param)
     return d, Expected(d)
