@@ -105,3 +105,20 @@ def test_ingest_summary_adds_up(spark, sf001):
     considered = ingest_jobs.xml_directory_scan(spark, sf001).count()
     assert row.sucesso + row.ignorado + row.erro == considered
     assert row.falhou == (row.erro > 0)
+
+
+def test_alert_numbering_in_many_ranges_keeps_the_order(spark, sf001):
+    from nfaudit.operators import alerts, audit
+
+    audited = audit.audited_items(tables.items(spark, sf001), tables.headers(spark, sf001))
+    graded = alerts.graded_alerts(audited)
+    many = alerts.number_alerts(graded, rows_per_range=40).select("chave_acesso", "num_item", "divergencia_total_abs", "prioridade").collect()
+    one = {(r.chave_acesso, r.num_item): r.divergencia_total_abs for r in alerts.number_alerts(graded).collect()}
+    assert {(r.chave_acesso, r.num_item) for r in many} == set(one)
+    assert sorted(r.prioridade for r in many) == list(range(1, len(many) + 1))
+    ordered = sorted(many, key=lambda r: r.prioridade)
+    for a, b in zip(ordered, ordered[1:]):
+        if a.divergencia_total_abs is None:
+            assert b.divergencia_total_abs is None
+        elif b.divergencia_total_abs is not None:
+            assert a.divergencia_total_abs >= b.divergencia_total_abs
