@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the audit jobs.
+"""The results of the audit jobs stated in SQL (DuckDB dialect).
 
 Each constant states, over tables registered as views under their store
 names (``nfe_itens``, ``nfe_cabecalho``, ...), what the job of the same name

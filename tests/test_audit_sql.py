@@ -1,4 +1,4 @@
-"""Audit jobs against their reference SQL in DuckDB, on the regular and the odd tables."""
+"""Audit jobs against SQL statements of their results in DuckDB, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def _job(name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, name, scale):
+def test_job_matches_its_sql(spark, name, scale):
     tables_dir = os.path.join(data_root(), scale)
     df = _job(name)(spark, tables_dir)
     drop = [c for c in df.columns if c in STAMPS]
