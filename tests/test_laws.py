@@ -122,3 +122,15 @@ def test_alert_numbering_in_many_ranges_keeps_the_order(spark, sf001):
             assert b.divergencia_total_abs is None
         elif b.divergencia_total_abs is not None:
             assert a.divergencia_total_abs >= b.divergencia_total_abs
+
+
+def test_goods_totals_agree_across_marts(spark, sf001):
+    suppliers = audit_jobs.supplier_tax_summary(spark, sf001).collect()
+    months = audit_jobs.monthly_trend(spark, sf001).collect()
+    cfops = audit_jobs.cfop_profile(spark, sf001).collect()
+    s = sum(r.total_mercadorias or 0 for r in suppliers)
+    m = sum(r.total_mercadorias or 0 for r in months)
+    c = sum(r.valor_total or 0 for r in cfops)
+    # Each group is rounded to cents on its own, so totals agree within half a cent per group.
+    assert abs(s - m) <= 0.005 * (len(suppliers) + len(months)) + 1e-6
+    assert abs(s - c) <= 0.005 * (len(suppliers) + len(cfops)) + 1e-6
