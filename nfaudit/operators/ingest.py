@@ -92,6 +92,20 @@ def pending_names(files: DataFrame, ledger: DataFrame) -> DataFrame:
     return files.select("arquivo", "path").join(done_names(ledger), on="arquivo", how="left_anti")
 
 
+def log_rows_for(ledger: DataFrame, files: DataFrame, name_limit: int = BROADCAST_NAME_LIMIT) -> DataFrame:
+    """The log rows of the files in the folder only.
+
+    The log keeps every attempt ever made and outgrows any landing folder; a
+    load needs only the rows of the names it sees.  When the counted names
+    fit the broadcast limit, the log is filtered where it lies (no shuffle)
+    before its rows are folded per file.
+    """
+    names = files.select("arquivo").distinct()
+    if names.count() <= name_limit:
+        return ledger.join(F.broadcast(names), on="arquivo", how="left_semi")
+    return ledger
+
+
 def _pick_pending(files: DataFrame, pending: DataFrame, name_limit: int) -> DataFrame:
     """The pending files with their bytes, broadcasting the name set when it is small."""
     names = pending.select("path")
@@ -115,7 +129,7 @@ def ingest_outcomes(
     read it, and parsing is the expensive step.
     """
     files = documents.spread_for_parsing(landing.invoice_files(landing_files, folder))
-    done = done_names(ledger)
+    done = done_names(log_rows_for(ledger, files, name_limit))
     pending = files.select("arquivo", "path").join(done, on="arquivo", how="left_anti")
     to_read = _pick_pending(files, pending, name_limit)
     judged = documents.assessed_documents(to_read).select(
