@@ -384,3 +384,102 @@ SELECT emit_cnpj, emit_nome, count(*) AS qtd_alertas,
   round({_xsum('divergencia_total_abs')} * 100) / 100 AS divergencia_total,
   max(divergencia_total_abs) AS maior_divergencia
 FROM alerts GROUP BY emit_cnpj, emit_nome"""
+
+# The six audit tables, as far as the data checks and row counts need them.
+_LAYERS = f"""{_SUMMARY},
+alerts AS (
+  SELECT *,
+    CASE WHEN coalesce(abs(icms_divergencia) > 50, false) OR coalesce(abs(pis_divergencia) > 20, false)
+           OR coalesce(abs(cofins_divergencia) > 20, false) THEN 'ALTA'
+         WHEN coalesce(abs(icms_divergencia) > 10, false) OR coalesce(abs(pis_divergencia) > 5, false)
+           OR coalesce(abs(cofins_divergencia) > 5, false) THEN 'MÉDIA'
+         ELSE 'BAIXA' END AS severidade,
+    row_number() OVER () AS prioridade
+  FROM audited
+  WHERE flag_item_inconsistente = true AND flag_nota_homologacao = false
+),
+suppliers AS (
+  SELECT emit_cnpj, emit_nome,
+    round({_xsum('total_produtos')} * 100) / 100 AS total_mercadorias
+  FROM summary {_PRODUCTION} GROUP BY emit_cnpj, emit_nome
+),
+monthly AS (
+  SELECT {_WALL_MONTH} AS ano_mes, count(*) AS qtd_notas
+  FROM summary {_PRODUCTION} GROUP BY 1
+),
+cfops AS (
+  SELECT cfop, cfop_categoria, cfop_descricao, count(*) AS qtd_itens
+  FROM audited WHERE flag_nota_homologacao = false
+  GROUP BY cfop, cfop_categoria, cfop_descricao
+)"""
+
+_NOT_NULL_ROWS = """
+  SELECT 'silver_nfe_itens_calculado' AS tabela, 'chave_acesso' AS coluna,
+    count(*) FILTER (WHERE chave_acesso IS NULL) AS violacoes FROM audited
+  UNION ALL SELECT 'silver_nfe_itens_calculado', 'valor_produto',
+    count(*) FILTER (WHERE valor_produto IS NULL) FROM audited
+  UNION ALL SELECT 'silver_nfe_itens_calculado', 'cfop_categoria',
+    count(*) FILTER (WHERE cfop_categoria IS NULL) FROM audited
+  UNION ALL SELECT 'silver_nfe_resumo', 'chave_acesso',
+    count(*) FILTER (WHERE chave_acesso IS NULL) FROM summary
+  UNION ALL SELECT 'silver_nfe_resumo', 'total_produtos',
+    count(*) FILTER (WHERE total_produtos IS NULL) FROM summary
+  UNION ALL SELECT 'gold_impostos_por_fornecedor', 'emit_cnpj',
+    count(*) FILTER (WHERE emit_cnpj IS NULL) FROM suppliers
+  UNION ALL SELECT 'gold_impostos_por_fornecedor', 'total_mercadorias',
+    count(*) FILTER (WHERE total_mercadorias IS NULL) FROM suppliers
+  UNION ALL SELECT 'gold_alertas_inconsistencia', 'prioridade',
+    count(*) FILTER (WHERE prioridade IS NULL) FROM alerts
+  UNION ALL SELECT 'gold_evolucao_mensal', 'ano_mes',
+    count(*) FILTER (WHERE ano_mes IS NULL) FROM monthly
+  UNION ALL SELECT 'gold_analise_cfop', 'cfop',
+    count(*) FILTER (WHERE cfop IS NULL) FROM cfops"""
+
+
+def _repeated(table: str, source: str, column: str) -> str:
+    return f"""SELECT '{table}', '{column}', count(*) FROM (
+    SELECT {column} FROM {source} WHERE {column} IS NOT NULL GROUP BY {column} HAVING count(*) > 1)"""
+
+
+_UNIQUE_ROWS = f"""
+  SELECT tabela, coluna, violacoes FROM (SELECT NULL::VARCHAR AS tabela, NULL::VARCHAR AS coluna,
+    NULL::BIGINT AS violacoes WHERE false)
+  UNION ALL {_repeated('silver_nfe_resumo', 'summary', 'chave_acesso')}
+  UNION ALL {_repeated('gold_impostos_por_fornecedor', 'suppliers', 'emit_cnpj')}
+  UNION ALL {_repeated('gold_evolucao_mensal', 'monthly', 'ano_mes')}
+  UNION ALL {_repeated('gold_analise_cfop', 'cfops', 'cfop')}"""
+
+_ACCEPTED_ROWS = """
+  SELECT 'silver_nfe_itens_calculado' AS tabela, 'cfop_categoria' AS coluna,
+    count(DISTINCT cfop_categoria) FILTER (WHERE cfop_categoria NOT IN ('Entrada Estadual',
+      'Entrada Interestadual', 'Entrada Exterior', 'Saída Estadual', 'Saída Interestadual',
+      'Saída Exterior', 'CFOP Desconhecido')) AS violacoes FROM audited
+  UNION ALL SELECT 'gold_alertas_inconsistencia', 'severidade',
+    count(DISTINCT severidade) FILTER (WHERE severidade NOT IN ('ALTA', 'MÉDIA', 'BAIXA')) FROM alerts"""
+
+CHECK_NOT_NULL = f"WITH {_LAYERS} {_NOT_NULL_ROWS}"
+
+CHECK_UNIQUE = f"WITH {_LAYERS} {_UNIQUE_ROWS}"
+
+CHECK_ACCEPTED_VALUES = f"WITH {_LAYERS} {_ACCEPTED_ROWS}"
+
+QUALITY_REPORT = f"""WITH {_LAYERS},
+checks AS (
+  SELECT *, 'not_null' AS teste FROM ({_NOT_NULL_ROWS})
+  UNION ALL SELECT *, 'unique' FROM ({_UNIQUE_ROWS})
+  UNION ALL SELECT *, 'accepted_values' FROM ({_ACCEPTED_ROWS})
+)
+SELECT tabela, coluna, teste, violacoes, violacoes = 0 AS passou FROM checks"""
+
+_MART_COUNTS = """
+  SELECT 'gold_impostos_por_fornecedor' AS tabela, count(*) AS linhas FROM suppliers
+  UNION ALL SELECT 'gold_alertas_inconsistencia', count(*) FROM alerts
+  UNION ALL SELECT 'gold_evolucao_mensal', count(*) FROM monthly
+  UNION ALL SELECT 'gold_analise_cfop', count(*) FROM cfops"""
+
+MATERIALIZE_LAYERS = f"""WITH {_LAYERS}
+  SELECT 'silver_nfe_itens_calculado' AS tabela, count(*) AS linhas FROM audited
+  UNION ALL SELECT 'silver_nfe_resumo', count(*) FROM summary
+  UNION ALL {_MART_COUNTS}"""
+
+PUBLISH_MARTS = f"WITH {_LAYERS} {_MART_COUNTS}"

@@ -53,6 +53,12 @@ CASES = {
     "supplier_name_conflicts": (None, audit_sql.SUPPLIER_NAME_CONFLICTS),
     "totals_reconciliation": (None, audit_sql.TOTALS_RECONCILIATION),
     "ledger_upsert": (None, audit_sql.LEDGER_UPSERT),
+    "check_not_null": (None, audit_sql.CHECK_NOT_NULL),
+    "check_unique": (None, audit_sql.CHECK_UNIQUE),
+    "check_accepted_values": (None, audit_sql.CHECK_ACCEPTED_VALUES),
+    "quality_report": (None, audit_sql.QUALITY_REPORT),
+    "materialize_layers": (None, audit_sql.MATERIALIZE_LAYERS),
+    "publish_marts": (None, audit_sql.PUBLISH_MARTS),
 }
 
 
@@ -60,9 +66,9 @@ def _job(name):
     job, _ = CASES[name]
     if job is not None:
         return job
-    from nfaudit.plans import ingest_jobs
+    from nfaudit.plans import ingest_jobs, run_jobs
 
-    return getattr(ingest_jobs, name)
+    return getattr(ingest_jobs, name, None) or getattr(run_jobs, name)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
