@@ -483,3 +483,8 @@ MATERIALIZE_LAYERS = f"""WITH {_LAYERS}
   UNION ALL {_MART_COUNTS}"""
 
 PUBLISH_MARTS = f"WITH {_LAYERS} {_MART_COUNTS}"
+
+TOP_SUPPLIERS = f"""SELECT emit_nome, qtd_notas, total_mercadorias, carga_tributaria_total
+FROM ({SUPPLIER_TAX_SUMMARY})
+ORDER BY total_mercadorias DESC NULLS LAST, emit_cnpj ASC NULLS LAST, emit_nome ASC NULLS LAST
+LIMIT 3"""

@@ -32,6 +32,7 @@ CASES = {
     ),
     "supplier_tax_burden": (audit_jobs.supplier_tax_burden, audit_sql.SUPPLIER_TAX_BURDEN),
     "supplier_rank": (audit_jobs.supplier_rank, audit_sql.SUPPLIER_RANK),
+    "top_suppliers": (audit_jobs.top_suppliers, audit_sql.TOP_SUPPLIERS),
     "monthly_trend": (audit_jobs.monthly_trend, audit_sql.MONTHLY_TREND),
     "monthly_trend_all_environments": (
         audit_jobs.monthly_trend_all_environments,
