@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 DEFAULT_RSD = 0.01
 # Groups whose estimate is at most this are counted exactly.
 EXACT_BELOW = 100
+# The set of small groups is broadcast when counted at most this many rows.
+BROADCAST_GROUP_LIMIT = 1_000_000
 
 
 def distinct_count(
@@ -34,9 +36,11 @@ def distinct_count(
         F.approx_count_distinct(key_col, rsd).alias("_estimate"), *extra_aggs
     )
     small = estimated.filter(F.col("_estimate") <= exact_below).select(*group_cols)
+    if small.count() <= BROADCAST_GROUP_LIMIT:
+        small = F.broadcast(small)
     # Only groups with few distinct keys reach this exact count, so its
     # shuffle carries at most ``exact_below`` pairs per group.
-    small_rows = rows.join(F.broadcast(small), on=_null_safe(rows, small, group_cols), how="left_semi")
+    small_rows = rows.join(small, on=_null_safe(rows, small, group_cols), how="left_semi")
     exact = (
         small_rows.filter(F.col(key_col).isNotNull())
         .select(*group_cols, key_col)
