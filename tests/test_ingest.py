@@ -204,3 +204,11 @@ def test_stream_over_a_real_folder(spark, root):
     q.awaitTermination()
     got = {r.arquivo: r.status for r in ingest_stream.stream_outcomes(spark, os.path.join(root, "s")).collect()}
     assert got == {"a.xml": "sucesso", "b.xml": "erro"}
+
+
+def test_stream_over_the_landing_table_equals_the_batch_load(spark, sf0001):
+    from nfaudit.plans import ingest_jobs, run_jobs
+
+    streamed = sorted(map(tuple, run_jobs.stream_ingest(spark, sf0001).collect()), key=str)
+    batch = sorted(map(tuple, ingest_jobs.incremental_ingest(spark, sf0001).collect()), key=str)
+    assert streamed == batch
