@@ -85,10 +85,19 @@ def sum_true(flag: Column | str) -> Column:
 def plain_amount_text(c: Column | str) -> Column:
     """A double as plain decimal text: no exponent, no grouping, at least one decimal.
 
-    Amounts are cents, so two decimals always give the value back; one
-    trailing zero is then dropped (420.00 -> 420.0, 12.50 -> 12.5, 0.03 stays).
+    The text has the fewest digits that give the value back.  Whole cents,
+    which every stored amount is, print exactly through decimal(20, 2) with
+    one trailing zero dropped (420.00 -> 420.0, 12.50 -> 12.5, 0.03 stays).
+    Other values use the shortest round-trip text of the double, with any
+    exponent written out (1.0E7 -> 10000000.0, 2.0E-5 -> 0.00002).
     """
     value = _as_column(c).cast("double")
-    text = value.try_cast("decimal(20,2)").cast("string")
-    # Beyond decimal(20, 2), or for NaN and infinities, Spark's own text is used.
-    return F.coalesce(F.regexp_replace(text, r"(\.\d)0$", "$1"), value.cast("string"))
+    scaled = value * 100
+    whole_cents = is_finite(value) & (F.abs(scaled - F.round(scaled, 0)) <= F.abs(scaled) * 1e-12 + 1e-9)
+    cents_text = F.regexp_replace(value.try_cast("decimal(20,2)").cast("string"), r"(\.\d)0$", "$1")
+    shortest = value.cast("string")
+    expanded = F.regexp_replace(
+        F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
+    )
+    general = F.when(shortest.contains("E") & expanded.isNotNull(), expanded).otherwise(shortest)
+    return F.when(whole_cents & cents_text.isNotNull(), cents_text).otherwise(general)

@@ -115,7 +115,7 @@ def test_money_rounding_halves_away_from_zero(spark):
     df = spark.createDataFrame([(0.125,), (-2.5,), (10000000.0,), (0.03,), (12.5,)], "x double")
     got = df.select(r2(F.col("x")).alias("r"), plain_amount_text(F.col("x")).alias("t")).collect()
     assert [tuple(r) for r in got] == [
-        (0.13, "0.13"), (-2.5, "-2.5"), (10000000.0, "10000000.0"), (0.03, "0.03"), (12.5, "12.5"),
+        (0.13, "0.125"), (-2.5, "-2.5"), (10000000.0, "10000000.0"), (0.03, "0.03"), (12.5, "12.5"),
     ]
 
 
@@ -157,3 +157,11 @@ def test_absurd_amounts_do_not_fail_the_sums(spark):
     assert got["a"] == 1e30 and got["b"] != got["b"] and got["c"] == 0.3
     texts = [r.t for r in df.select(plain_amount_text(F.col("x")).alias("t")).collect()]
     assert texts[0] is not None and texts[1] == "1.0" and texts[2] == "NaN"
+
+
+def test_amount_text_beyond_cents(spark):
+    from nfaudit.functions.money import plain_amount_text
+
+    df = spark.createDataFrame([(1.234,), (2e-5,), (1e7,), (-0.5,), (123456.78,), (1e7 + 0.125,)], "x double")
+    got = [r.t for r in df.select(plain_amount_text(F.col("x")).alias("t")).collect()]
+    assert got == ["1.234", "0.00002", "10000000.0", "-0.5", "123456.78", "10000000.125"]
