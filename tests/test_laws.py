@@ -134,3 +134,19 @@ def test_goods_totals_agree_across_marts(spark, sf001):
     # Each group is rounded to cents on its own, so totals agree within half a cent per group.
     assert abs(s - m) <= 0.005 * (len(suppliers) + len(months)) + 1e-6
     assert abs(s - c) <= 0.005 * (len(suppliers) + len(cfops)) + 1e-6
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    from tests.conftest import rows_of
+
+    jobs = [audit_jobs.monthly_trend, audit_jobs.monthly_trend_utc, ingest_jobs.late_arrivals,
+            ingest_jobs.months_touched_by_landing]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    results = {}
+    try:
+        for tz in ("UTC", "America/Sao_Paulo", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            results[tz] = [rows_of(job(spark, sf0001)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results["UTC"] == results["America/Sao_Paulo"] == results["Asia/Tokyo"]
