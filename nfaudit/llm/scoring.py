@@ -134,7 +134,7 @@ def train(rows: DataFrame) -> Model:
     """Discounts and backoff weights from the counts of all words."""
     every = sum(F.col(c) for c in COUNTS)
     words = rows.groupBy("word").agg(*(F.sum(c).alias(c) for c in COUNTS)).select(*COUNTS, every.alias("n")).where("n > 0")
-    low = lambda c: F.least(c, F.lit(DISCOUNTED + 1))
+    low = lambda c: F.least(c, F.lit(DISCOUNTED + 2))
     # By how often a word was seen, at all and after each class: few rows, from which every sum below follows exactly.
     kinds = words.groupBy(low(F.col("n")).alias("kind"), *(low(F.col(c)).alias(f"k{i}") for i, c in enumerate(COUNTS))).agg(
         F.count("*").alias("words"), F.sum("n").alias("n"), *(F.sum(c).alias(c) for c in COUNTS)).collect()
@@ -143,9 +143,6 @@ def train(rows: DataFrame) -> Model:
         having[r.kind] += r.words
         for i in range(CLASSES):
             pairs[r[f"k{i}"]] += r.words
-    # The last kind holds all higher counts; the estimate needs those of exactly one more than the last discounted.
-    exact = words.agg(F.count(F.when(F.col("n") == DISCOUNTED + 1, 1)), *(F.count(F.when(F.col(c) == DISCOUNTED + 1, 1)) for c in COUNTS)).first() if kinds else [0] * (CLASSES + 1)
-    having[DISCOUNTED + 1], pairs[DISCOUNTED + 1] = exact[0], sum(exact[1:])
     tokens = sum(r.n for r in kinds)
     model = Model(tokens, sum(r.words for r in kinds), discounts(having), discounts(pairs), np.array([sum(r[c] for r in kinds) for c in COUNTS]))
     weight = lambda factors, kind: factors[kind] if kind <= DISCOUNTED else 1.0
