@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from nfaudit.llm.common import id_remainder, per_row, table
 
 #: Most labelled texts that are learned from, and most characters of such a text: what the driver holds at once.
-MOST_SAMPLES = 12_000
+MOST_SAMPLES = 6000
 MOST_SAMPLE_CHARS = 32_768
 #: A text is toxic from this score on.
 THRESHOLD = 0.3
