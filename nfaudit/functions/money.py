@@ -11,16 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Exact sums: every stored amount has at most six decimals (cents, rates in
-# percent with four decimals) and stays below 10^12, so decimal(18, 6) holds
-# it without loss and keeps Spark on its compact 64-bit decimal path.
-EXACT_SUM_TYPE = "decimal(18,6)"
-# Sums of sums (grand totals over groups) may pass 10^12 and get more room.
-WIDE_SUM_TYPE = "decimal(28,6)"
+# Exact sums: ten decimals, and room for amounts up to 10^18.
+EXACT_SUM_TYPE = "decimal(28,10)"
 
 _INF = float("inf")
-# Largest magnitude summed exactly; decimal(18, 6) holds up to 10^12.
-_EXACT_LIMIT = 1e12
+# Amounts from here on don't fit the exact type.
+_EXACT_LIMIT = 1e18
 
 
 def _as_column(c: Column | str) -> Column:
@@ -92,12 +88,11 @@ def plain_amount_text(c: Column | str) -> Column:
     exponent written out (1.0E7 -> 10000000.0, 2.0E-5 -> 0.00002).
     """
     value = _as_column(c).cast("double")
-    scaled = value * 100
-    whole_cents = is_finite(value) & (F.abs(scaled - F.round(scaled, 0)) <= F.abs(scaled) * 1e-12 + 1e-9)
     cents_text = F.regexp_replace(value.try_cast("decimal(20,2)").cast("string"), r"(\.\d)0$", "$1")
     shortest = value.cast("string")
     expanded = F.regexp_replace(
         F.regexp_replace(value.try_cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
     )
+    whole_cents = cents_text.cast("double") == value
     general = F.when(shortest.contains("E") & expanded.isNotNull(), expanded).otherwise(shortest)
-    return F.when(whole_cents & cents_text.isNotNull(), cents_text).otherwise(general)
+    return F.when(whole_cents, cents_text).otherwise(general)

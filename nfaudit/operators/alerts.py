@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from nfaudit.functions import labels
 from nfaudit.functions.money import plain_amount_text, r2
 from nfaudit.operators.audit import TAXES
-from nfaudit.operators.ranking import DEFAULT_ROWS_PER_RANGE, number_descending
+from nfaudit.operators.ranking import number_descending
 
 # Severity thresholds on absolute divergences, in reais: (ICMS, PIS, COFINS).
 HIGH_THRESHOLDS = (50.0, 20.0, 20.0)
@@ -93,22 +93,19 @@ def graded_alerts(audited: DataFrame) -> DataFrame:
     )
 
 
-def number_alerts(alerts: DataFrame, rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+def number_alerts(alerts: DataFrame) -> DataFrame:
     """``prioridade`` = 1..n by total divergence descending, NULL totals last."""
-    return number_descending(
-        alerts, "divergencia_total_abs", ["chave_acesso", "num_item"], "prioridade", rows_per_range
-    )
+    return number_descending(alerts, "divergencia_total_abs", ["chave_acesso", "num_item"], "prioridade")
 
 
 def alert_queue(
     audited: DataFrame,
     run_ts: _dt.datetime | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
     ordered: bool = True,
 ) -> DataFrame:
     """The alert mart, delivered by severity then total divergence descending."""
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
-    numbered = number_alerts(graded_alerts(audited), rows_per_range)
+    numbered = number_alerts(graded_alerts(audited))
     out = numbered.withColumn("atualizado_em", F.lit(run_ts).cast("timestamp"))
     if ordered:
         out = out.orderBy(

@@ -1,64 +1,21 @@
-"""Distinct counts estimated with a sketch, exact where the count is small.
+"""Distinct counts estimated with sketches of a fixed size.
 
-``approx_count_distinct`` (HyperLogLog++) aggregates partially on every
-partition and merges fixed-size sketches, so no shuffle carries the distinct
-values themselves.  Small counts are where a relative error shows most, so a
-second, cheap pass counts exactly in the groups whose estimate is small: the
-distinct pairs of those groups are few by construction.
+One aggregate builds a HyperLogLog sketch per group on every partition and
+merges them, so no shuffle carries the distinct values themselves.  A sketch
+lists its values while they are few, which makes small counts exact.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the sketch: 5% error is five deviations away.
-DEFAULT_RSD = 0.01
-# Groups whose estimate is at most this are counted exactly.
-EXACT_BELOW = 100
-# The set of small groups is broadcast when counted at most this many rows.
-BROADCAST_GROUP_LIMIT = 1_000_000
+# Base-2 logarithm of the sketch's buckets: a relative error of about 0.6%.
+SKETCH_SIZE = 14
 
 
-def distinct_count(
-    rows: DataFrame,
-    group_cols: list[str],
-    key_col: str,
-    out_col: str,
-    rsd: float = DEFAULT_RSD,
-    exact_below: int = EXACT_BELOW,
-    extra_aggs=(),
-) -> DataFrame:
+def distinct_count(rows: DataFrame, group_cols: list[str], key_col: str, out_col: str, extra_aggs=()) -> DataFrame:
     """Per group, the number of distinct non-NULL ``key_col`` values, estimated."""
-    estimated = rows.groupBy(*group_cols).agg(
-        F.approx_count_distinct(key_col, rsd).alias("_estimate"), *extra_aggs
-    )
-    small = estimated.filter(F.col("_estimate") <= exact_below).select(*group_cols)
-    if small.count() <= BROADCAST_GROUP_LIMIT:
-        small = F.broadcast(small)
-    # Only groups with few distinct keys reach this exact count, so its
-    # shuffle carries at most ``exact_below`` pairs per group.
-    small_rows = rows.join(small, on=_null_safe(rows, small, group_cols), how="left_semi")
-    exact = (
-        small_rows.filter(F.col(key_col).isNotNull())
-        .select(*group_cols, key_col)
-        .distinct()
-        .groupBy(*group_cols)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    joined = estimated.join(exact, on=_null_safe(estimated, exact, group_cols), how="left")
-    joined = joined.select(
-        *[estimated[c] for c in group_cols],
-        *[estimated[c] for c in estimated.columns if c not in group_cols and c != "_estimate"],
-        F.when(estimated["_estimate"] <= exact_below, F.coalesce(exact["_exact"], F.lit(0)))
-        .otherwise(estimated["_estimate"])
-        .cast("long")
-        .alias(out_col),
-    )
-    return joined
-
-
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
+    sketch = F.hll_sketch_agg(F.col(key_col), F.lit(SKETCH_SIZE))
+    estimated = rows.groupBy(*group_cols).agg(F.coalesce(F.hll_sketch_estimate(sketch), F.lit(0)).cast("long").alias(out_col), *extra_aggs)
+    return estimated.select(*group_cols, *[c for c in estimated.columns if c not in (*group_cols, out_col)], out_col)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from nfaudit.functions import dates, labels
 from nfaudit.functions.money import (
-    WIDE_SUM_TYPE,
+    EXACT_SUM_TYPE,
     exact_mean,
     exact_sum,
     r1,
@@ -25,7 +25,7 @@ from nfaudit.functions.money import (
     sum_true,
 )
 from nfaudit.operators.audit import HEADER_CONTEXT, TAXES, production_only, test_environment
-from nfaudit.operators.ranking import DEFAULT_ROWS_PER_RANGE, number_descending
+from nfaudit.operators.ranking import number_descending
 
 INVOICE_SUMMARY_COLUMNS = (
     "chave_acesso", "emit_cnpj", "emit_nome", "dest_cnpj", "dest_nome", "data_emissao",
@@ -202,12 +202,11 @@ def supplier_tax_summary(
     summary: DataFrame,
     production: bool = True,
     run_ts: _dt.datetime | None = None,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """The supplier mart, ranked by goods value (largest first, NULLs last)."""
     totals = supplier_totals(summary, production)
     ranked = number_descending(
-        totals, "total_mercadorias", ["emit_cnpj", "emit_nome"], "ranking_volume", rows_per_range
+        totals, "total_mercadorias", ["emit_cnpj", "emit_nome"], "ranking_volume"
     )
     return ranked.withColumn("atualizado_em", _now(run_ts)).select(*SUPPLIER_COLUMNS)
 
@@ -284,7 +283,7 @@ def cfop_profile(audited: DataFrame, run_ts: _dt.datetime | None = None) -> Data
         exact_mean("icms_aliquota").alias("_mean_rate"),
         sum_true("flag_item_inconsistente").alias("itens_inconsistentes"),
     )
-    grand = F.sum(F.col("_s_value").try_cast(WIDE_SUM_TYPE)).over(Window.partitionBy()).cast("double")
+    grand = F.sum(F.col("_s_value").try_cast(EXACT_SUM_TYPE)).over(Window.partitionBy()).cast("double")
     return grouped.withColumns(
         {
             "valor_total": r2(F.col("_s_value")),
@@ -304,7 +303,6 @@ def mart_ordering(
     suppliers: DataFrame,
     cfops: DataFrame,
     months: DataFrame,
-    rows_per_range: int = DEFAULT_ROWS_PER_RANGE,
 ) -> DataFrame:
     """Display position of every row of the three marts: (mart, chave, posicao).
 
@@ -317,10 +315,10 @@ def mart_ordering(
     )
     ranked_suppliers = number_descending(
         suppliers.select("emit_cnpj", "emit_nome", "total_mercadorias"),
-        "total_mercadorias", ["emit_cnpj", "emit_nome"], "posicao", rows_per_range,
+        "total_mercadorias", ["emit_cnpj", "emit_nome"], "posicao",
     ).select(F.lit("fornecedor").alias("mart"), supplier_key.alias("chave"), "posicao")
     ranked_cfops = number_descending(
-        cfops.select("cfop", "valor_total"), "valor_total", ["cfop"], "posicao", rows_per_range
+        cfops.select("cfop", "valor_total"), "valor_total", ["cfop"], "posicao"
     ).select(F.lit("cfop").alias("mart"), F.coalesce(F.col("cfop"), F.lit("")).alias("chave"), "posicao")
     month_window = Window.orderBy(F.col("ano_mes").asc_nulls_last())
     ranked_months = months.select(

@@ -25,15 +25,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from nfaudit import storage
 from nfaudit.sources import tables
 
 STORE_TABLES = (tables.HEADERS, tables.ITEMS, tables.TOTALS)
 KEY_MONTH = "mes_chave"
 INITIALIZED = "_STORES_WRITTEN"
-
-# Touched months are collected to choose the partitions to rewrite; past
-# this many the load rewrites the stores whole instead.
-MAX_TOUCHED_MONTHS = 5_000
+# One empty file for each run whose rows the marts hold.
+REFRESHED = "_MARTS_REFRESHED"
 
 
 def new_run_id() -> str:
@@ -50,8 +49,8 @@ def _stored_schema(name: str) -> T.StructType:
     return T.StructType(tables.SCHEMAS[name].fields + [T.StructField(KEY_MONTH, T.StringType())])
 
 
-def is_initialized(store_root: str) -> bool:
-    return os.path.exists(os.path.join(store_root, INITIALIZED))
+def is_initialized(spark: SparkSession, store_root: str) -> bool:
+    return storage.exists(spark, os.path.join(store_root, INITIALIZED))
 
 
 def _read_partitioned(spark: SparkSession, store_root: str, name: str) -> DataFrame:
@@ -62,7 +61,7 @@ def _read_partitioned(spark: SparkSession, store_root: str, name: str) -> DataFr
 
 def read_store(spark: SparkSession, store_root: str, seed_dir: str | None, name: str) -> DataFrame:
     """The current version of a store: the partitioned store, else the seed, else empty."""
-    if is_initialized(store_root):
+    if is_initialized(spark, store_root):
         return _read_partitioned(spark, store_root, name).select(*tables.SCHEMAS[name].names)
     if seed_dir is not None:
         return tables.read_or_empty(spark, seed_dir, name)
@@ -75,25 +74,51 @@ def read_months(spark: SparkSession, store_root: str, name: str, months: list[st
     return rows.select(*tables.SCHEMAS[name].names)
 
 
-def read_ledger(spark: SparkSession, store_root: str, seed_dir: str | None) -> DataFrame:
-    """The seed log plus every run's appended rows."""
+def _appended(spark: SparkSession, store_root: str) -> DataFrame | None:
+    """Every run's log rows with the run's name, or None before the first run."""
+    folder = os.path.join(store_root, tables.LEDGER)
+    if not storage.exists(spark, folder):
+        return None
+    schema = T.StructType([*tables.LEDGER_SCHEMA.fields, T.StructField("run", T.StringType())])
+    return spark.read.schema(schema).parquet(folder)
+
+
+def read_ledger(spark: SparkSession, store_root: str, seed_dir: str | None, repeated_run: str | None = None) -> DataFrame:
+    """The seed log plus every run's appended rows.
+
+    A run that is repeated after a failure does not see its own rows, so it
+    loads its files again instead of taking them for loaded.
+    """
     seed = (
         tables.read_or_empty(spark, seed_dir, tables.LEDGER)
         if seed_dir is not None
         else tables.empty_table(spark, tables.LEDGER)
     )
-    appended_dir = os.path.join(store_root, tables.LEDGER)
-    if not os.path.exists(appended_dir):
+    appended = _appended(spark, store_root)
+    if appended is None:
         return seed
-    appended = spark.read.schema(tables.LEDGER_SCHEMA).parquet(appended_dir)
+    if repeated_run is not None:
+        appended = appended.where(F.col("run") != repeated_run)
     return seed.unionByName(appended.select(*tables.LEDGER_SCHEMA.names))
 
 
-def touched_months(winners: DataFrame) -> list[str] | None:
-    """Key months a load writes to, or None when there are too many to list."""
-    months = winners.select(key_month(F.col("chave_acesso")).alias("m")).distinct()
-    got = [r["m"] for r in months.limit(MAX_TOUCHED_MONTHS + 1).collect()]
-    return None if len(got) > MAX_TOUCHED_MONTHS else got
+def runs_to_refresh(spark: SparkSession, store_root: str) -> list[str]:
+    """Runs that loaded files which the marts do not hold yet: one short name per run since the last refresh."""
+    appended = _appended(spark, store_root)
+    if appended is None:
+        return []
+    runs = appended.where(F.col("status") == "sucesso").select("run").distinct().collect()
+    return [r.run for r in runs if not storage.exists(spark, os.path.join(store_root, REFRESHED, r.run))]
+
+
+def mark_refreshed(spark: SparkSession, store_root: str, runs: list[str]) -> None:
+    for run in runs:
+        storage.touch(spark, os.path.join(store_root, REFRESHED, run))
+
+
+def touched_months(winners: DataFrame) -> list[str]:
+    """Key months a load writes to; keys hold two digits each for year and month."""
+    return [r["m"] for r in winners.select(key_month(F.col("chave_acesso")).alias("m")).distinct().collect()]
 
 
 def _placeholders(spark: SparkSession, name: str, months: list[str]) -> DataFrame:
@@ -130,10 +155,8 @@ def overwrite_months(store_root: str, name: str, rows: DataFrame, months: list[s
     )
 
 
-def mark_initialized(store_root: str) -> None:
-    os.makedirs(store_root, exist_ok=True)
-    with open(os.path.join(store_root, INITIALIZED), "w", encoding="utf-8") as fh:
-        fh.write("partitioned by " + KEY_MONTH + "\n")
+def mark_initialized(spark: SparkSession, store_root: str) -> None:
+    storage.touch(spark, os.path.join(store_root, INITIALIZED))
 
 
 def append_ledger(store_root: str, run_id: str, rows: DataFrame) -> None:

@@ -106,19 +106,28 @@ REASON_NO_KEY = "sem_Id"
 REASON_REPEATED_ITEM_NUMBER = "nItem_repetido"
 
 
+# windows-1252 is ISO-8859-1 but for these codes.
+_WINDOWS_NAMES = ("windows-1252", "cp1252")
+_WINDOWS_SIGNS = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
+_WINDOWS_CODES = "".join(chr(sign.encode("cp1252")[0]) for sign in _WINDOWS_SIGNS)
+
+
 # ------------------------------------------------------------------ text
 
 
 def decoded_text(content: Column) -> Column:
     """The document as text, NULL when its bytes are not valid in its encoding."""
-    head = F.decode(F.substring(content, 1, 256), "ISO-8859-1")
+    latin1 = F.decode(content, "ISO-8859-1")
     declared = F.lower(
-        F.regexp_extract(head, r"^(\x{EF}\x{BB}\x{BF})?\s*<\?xml[^>]*encoding\s*=\s*[\"']([^\"']+)[\"']", 2)
+        F.regexp_extract(latin1, r"^(\x{EF}\x{BB}\x{BF})?\s*<\?xml[^>]*encoding\s*=\s*[\"']([^\"']+)[\"']", 2)
     )
     raw = content.cast("string")
+    wide = F.hex(F.substring(content, 1, 2)).isin("FEFF", "FFFE")
     utf8 = F.regexp_replace(raw, r"^\x{FEFF}", "")
     return (
-        F.when(declared.isin(*_LATIN1_NAMES), F.decode(content, "ISO-8859-1"))
+        F.when(wide, F.decode(content, "UTF-16"))
+        .when(declared.isin(*_LATIN1_NAMES), latin1)
+        .when(declared.isin(*_WINDOWS_NAMES), F.translate(latin1, _WINDOWS_CODES, _WINDOWS_SIGNS))
         .when(F.is_valid_utf8(raw), utf8)
     )
 
@@ -208,7 +217,7 @@ def with_invoice(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(
         {
             "inf": inf,
-            "is_xml": F.col("_text").isNotNull() & F.col("doc._corrupt_record").isNull(),
+            "is_xml": F.col("_text").isNotNull() & F.col("doc._corrupt_record").isNull() & _ends_with_root(F.col("_text")),
         }
     ).withColumn(
         "has_invoice",
@@ -221,6 +230,15 @@ def _item_numbers(inf: Column) -> Column:
     return F.transform(inf["det"], lambda d: F.nullif(F.trim(d["_nItem"]), F.lit("")))
 
 
+def _ends_with_root(text: Column) -> Column:
+    """Whether nothing but comments, processing instructions and white space follows the document's only root element."""
+    name = F.regexp_extract(text, r"<([A-Za-z_][\w.\-:]*)", 1)
+    close = F.concat(F.lit("</"), name)
+    once = F.length(text) - F.length(F.replace(text, close, F.lit(""))) == F.length(close)
+    rest = F.regexp_replace(F.element_at(F.split(text, F.concat(F.lit(r"\Q"), close, F.lit(r"\E"))), -1), r"(?s)<!--.*?-->|<\?.*?\?>", "")
+    return ~text.contains(close) | (once & rest.rlike(r"^\s*>\s*$"))
+
+
 def structure_ok(inf: Column) -> Column:
     """ide, emit, dest and total/ICMSTot present; every det has prod; integer nItem."""
     return (
@@ -258,7 +276,7 @@ def quarantine_reason(inf: Column, is_xml: Column, has_invoice: Column) -> Colum
         ).otherwise(REASON_BAD_ITEM_NUMBER))
         .when(F.nullif(inf["_Id"], F.lit("")).isNull(), REASON_NO_KEY)
         .when(
-            (absent > 1) | (F.size(F.array_distinct(present)) < F.size(present)),
+            (absent > 1) | (F.size(F.array_distinct(F.transform(present, lambda n: n.try_cast("int")))) < F.size(present)),
             REASON_REPEATED_ITEM_NUMBER,
         )
     )

@@ -112,7 +112,7 @@ def test_alert_numbering_in_many_ranges_keeps_the_order(spark, sf001):
 
     audited = audit.audited_items(tables.items(spark, sf001), tables.headers(spark, sf001))
     graded = alerts.graded_alerts(audited)
-    many = alerts.number_alerts(graded, rows_per_range=40).select("chave_acesso", "num_item", "divergencia_total_abs", "prioridade").collect()
+    many = alerts.number_alerts(graded.repartition(40)).select("chave_acesso", "num_item", "divergencia_total_abs", "prioridade").collect()
     one = {(r.chave_acesso, r.num_item): r.divergencia_total_abs for r in alerts.number_alerts(graded).collect()}
     assert {(r.chave_acesso, r.num_item) for r in many} == set(one)
     assert sorted(r.prioridade for r in many) == list(range(1, len(many) + 1))
