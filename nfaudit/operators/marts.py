@@ -114,37 +114,6 @@ def invoice_summary(
     ).select(*INVOICE_SUMMARY_COLUMNS)
 
 
-def invoice_summary_from_audited(audited: DataFrame, run_ts=None) -> DataFrame:
-    """The invoice summary computed from an already joined audited item table."""
-    keys = ["chave_acesso", "emit_cnpj", "emit_nome", "dest_cnpj", "dest_nome", "data_emissao"]
-    aggs = [
-        F.count(F.lit(1)).alias("qtd_itens"),
-        exact_sum("valor_produto").alias("total_produtos"),
-        exact_sum("icms_valor_declarado").alias("icms_declarado"),
-        exact_sum("icms_valor_calculado").alias("icms_calculado"),
-        exact_sum("icms_divergencia").alias("icms_divergencia_total"),
-        exact_sum("pis_valor_declarado").alias("pis_declarado"),
-        exact_sum("pis_valor_calculado").alias("pis_calculado"),
-        exact_sum("cofins_valor_declarado").alias("cofins_declarado"),
-        exact_sum("cofins_valor_calculado").alias("cofins_calculado"),
-    ]
-    aggs += [F.bool_or(f"flag_{t}_inconsistente").alias(f"tem_{t}_inconsistente") for t in TAXES]
-    aggs += [
-        F.bool_or("flag_item_inconsistente").alias("nota_tem_inconsistencia"),
-        F.bool_or("flag_nota_homologacao").alias("nota_homologacao"),
-        sum_true("flag_item_inconsistente").alias("qtd_itens_inconsistentes"),
-    ]
-    out = audited.groupBy(*keys).agg(*aggs)
-    return out.withColumns(
-        {
-            "pct_itens_inconsistentes": r1(
-                F.col("qtd_itens_inconsistentes") * 100 / F.col("qtd_itens")
-            ),
-            "processado_em": _now(run_ts),
-        }
-    ).select(*INVOICE_SUMMARY_COLUMNS)
-
-
 # ---------------------------------------------------------------- shared sums
 
 

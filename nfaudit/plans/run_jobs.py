@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nfaudit.operators import alerts, audit, marts, quality
 from nfaudit.operators import ingest as ingest_ops
-from nfaudit.operators import quality
 from nfaudit.plans import runs, stores
 from nfaudit.sinks import layers as layer_sink
 from nfaudit.sinks import publish
@@ -82,7 +82,11 @@ def run_final_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     outcomes = ingest_ops.ingest_outcomes(
         tables.landing(spark, tables_dir), tables.ledger(spark, tables_dir), landing.DEFAULT_LANDING_FOLDER
     )
-    return runs.run_report(outcomes, _layers(spark, tables_dir))
+    items, headers = tables.items(spark, tables_dir), tables.headers(spark, tables_dir)
+    # The report needs no numbering of alerts or suppliers.
+    summary = marts.invoice_summary(audit.with_tax_checks(items), headers)
+    gold = {quality.GOLD_ALERTS: alerts.graded_alerts(audit.audited_items(items, headers)), quality.GOLD_SUPPLIERS: marts.supplier_totals(summary)}
+    return runs.run_report(outcomes, gold)
 
 
 def scheduled_audit_run(spark: SparkSession, tables_dir: str) -> DataFrame:

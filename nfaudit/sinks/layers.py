@@ -11,25 +11,22 @@ import datetime as _dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.storagelevel import StorageLevel
 
 from nfaudit.operators import alerts, audit, marts, quality
+from nfaudit.storage import checkpointed
 
 
 def build_layers(
-    items: DataFrame, headers: DataFrame, run_ts: _dt.datetime | None = None, cache: bool = False
+    items: DataFrame, headers: DataFrame, run_ts: _dt.datetime | None = None
 ) -> dict:
-    """The six audit tables as DataFrames, nothing written.
+    """The six audit tables as DataFrames.
 
-    With ``cache`` the two silver tables are persisted (memory, then disk),
-    standing in for the stored silver layer the gold tables would read.
+    The two silver tables are checkpointed, so the gold tables and whatever
+    reads them share one computation, as they do with stored silver tables.
     """
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
-    silver_items = audit.audited_items(items, headers, run_ts)
-    summary = marts.invoice_summary(audit.with_tax_checks(items), headers, run_ts)
-    if cache:
-        silver_items = silver_items.persist(StorageLevel.MEMORY_AND_DISK)
-        summary = summary.persist(StorageLevel.MEMORY_AND_DISK)
+    silver_items = checkpointed(audit.audited_items(items, headers, run_ts))
+    summary = checkpointed(marts.invoice_summary(audit.with_tax_checks(items), headers, run_ts))
     return _gold_from_silver(silver_items, summary, run_ts)
 
 
