@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -18,23 +17,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Rows computed once and kept in the checkpoint folder that the whole cluster shares.
-
-    ``spark.checkpoint.dir`` names that folder.  A session without it gets a
-    temporary one, but only in local mode, where every task sees it.
-    """
-    context = df.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
-            folder = tempfile.mkdtemp(prefix="nfaudit-checkpoints-")
-        context.setCheckpointDir(folder)
-    return df.checkpoint()
-
-
 def id_remainder(doc_id: Column, divisor: int) -> Column:
     """crc32 of the id as text, modulo ``divisor``: a fixed fold for splitting rows into learning and held-out parts."""
     return F.crc32(doc_id.cast("string").cast("binary")) % divisor

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nfaudit.llm.common import WORD, checkpointed, table
+from nfaudit.llm.common import WORD, table
+from nfaudit.storage import checkpointed
 
 WEIGHTS = (1.0, 2.0, 3.0)
 MOST_REPEATS = 3.0
