@@ -9,7 +9,7 @@ months a load changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nfaudit.functions import dates
@@ -210,3 +210,31 @@ def invoice_month_moves(winners: DataFrame, stored_headers: DataFrame) -> DataFr
         "chave_acesso", "arquivo_anterior", "arquivo_vencedor",
         "emit_cnpj_antes", "ano_mes_antes", "emit_cnpj_depois", "ano_mes_depois",
     )
+
+
+def invoice_number_gaps(headers: DataFrame, numbers_per_range: int = 100_000) -> DataFrame:
+    """Runs of invoice numbers that are missing between a series' lowest and highest number.
+
+    Production invoices only.  Series and number count if they are one to nine
+    digits, white space around them aside; other headers are left out.  A
+    series is looked through in ranges of numbers, so an issuer with very many
+    invoices is spread over many tasks.
+    """
+    whole = lambda c: F.regexp_extract(F.col(c), r"^\s*([0-9]{1,9})\s*$", 1).try_cast("bigint")
+    series = ["emit_cnpj", "serie"]
+    numbers = (
+        headers.filter("ambiente <> '2' AND emit_cnpj IS NOT NULL")
+        .select("emit_cnpj", whole("serie").alias("serie"), whole("numero_nf").alias("numero"))
+        .dropna().distinct()
+        .withColumn("faixa", F.floor(F.col("numero") / numbers_per_range))
+    )
+    following = F.lead("primeiro").over(Window.partitionBy(*series).orderBy("faixa"))
+    ranges = numbers.groupBy(*series, "faixa").agg(F.min("numero").alias("primeiro")).withColumn("seguinte", following)
+    within = F.lead("numero").over(Window.partitionBy(*series, "faixa").orderBy("numero"))
+    gaps = numbers.withColumn("proximo", within).join(ranges, [*series, "faixa"])
+    return gaps.withColumn("proximo", F.coalesce("proximo", "seguinte")).filter("proximo > numero + 1").select(
+        *series,
+        (F.col("numero") + 1).alias("numero_inicial"),
+        (F.col("proximo") - 1).alias("numero_final"),
+        (F.col("proximo") - F.col("numero") - 1).alias("qtd_faltante"),
+    )

@@ -488,3 +488,14 @@ TOP_SUPPLIERS = f"""SELECT emit_nome, qtd_notas, total_mercadorias, carga_tribut
 FROM ({SUPPLIER_TAX_SUMMARY})
 ORDER BY total_mercadorias DESC NULLS LAST, emit_cnpj ASC NULLS LAST, emit_nome ASC NULLS LAST
 LIMIT 3"""
+
+INVOICE_NUMBER_GAPS = """WITH numbers AS (
+  SELECT DISTINCT emit_cnpj, CAST(trim(serie) AS BIGINT) AS serie, CAST(trim(numero_nf) AS BIGINT) AS numero
+  FROM nfe_cabecalho
+  WHERE ambiente <> '2' AND emit_cnpj IS NOT NULL
+    AND regexp_full_match(trim(serie), '[0-9]{1,9}') AND regexp_full_match(trim(numero_nf), '[0-9]{1,9}')
+), pairs AS (
+  SELECT *, lead(numero) OVER (PARTITION BY emit_cnpj, serie ORDER BY numero) AS proximo FROM numbers
+)
+SELECT emit_cnpj, serie, numero + 1 AS numero_inicial, proximo - 1 AS numero_final, proximo - numero - 1 AS qtd_faltante
+FROM pairs WHERE proximo > numero + 1"""

@@ -196,3 +196,8 @@ def totals_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
 def invoice_month_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored invoices that a resend in the landing folder moves to another issuer or month."""
     return diagnostics.invoice_month_moves(_winners(spark, tables_dir), tables.headers(spark, tables_dir))
+
+
+def invoice_number_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice numbers missing from each issuer's series: invoices never delivered or never loaded."""
+    return diagnostics.invoice_number_gaps(tables.headers(spark, tables_dir))
