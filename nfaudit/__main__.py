@@ -59,10 +59,10 @@ def _stream(args) -> int:
 
 
 def _report(args) -> int:
-    from nfaudit.plans import audit_jobs, ingest_jobs, run_jobs
+    from nfaudit.plans import audit_jobs, compliance_jobs, ingest_jobs, run_jobs
 
     spark = _session("nfaudit-report")
-    for module in (audit_jobs, ingest_jobs, run_jobs):
+    for module in (audit_jobs, compliance_jobs, ingest_jobs, run_jobs):
         job = getattr(module, args.job, None)
         if callable(job):
             job(spark, args.tables).show(args.rows, truncate=False)

@@ -107,13 +107,13 @@ def alert_queue(
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
     numbered = number_alerts(graded_alerts(audited))
     out = numbered.withColumn("atualizado_em", F.lit(run_ts).cast("timestamp"))
-    if ordered:
-        out = out.orderBy(
-            labels.severity_rank(F.col("severidade")),
-            F.col("divergencia_total_abs").desc_nulls_last(),
-            F.col("prioridade"),
-        )
-    return out.select(*ALERT_COLUMNS)
+    return (in_queue_order(out) if ordered else out).select(*ALERT_COLUMNS)
+
+
+def in_queue_order(alerts: DataFrame) -> DataFrame:
+    return alerts.orderBy(
+        labels.severity_rank(F.col("severidade")), F.col("divergencia_total_abs").desc_nulls_last(), F.col("prioridade"),
+    )
 
 
 def severity_counts(alerts: DataFrame) -> DataFrame:

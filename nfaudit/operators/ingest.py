@@ -70,12 +70,14 @@ def ledger_upsert(ledger: DataFrame) -> DataFrame:
 
 
 def outcome_rows(outcomes: DataFrame, run_ts=None) -> DataFrame:
-    """Ledger rows for one run: every file that was tried (skipped files are not)."""
+    """Log rows for one run: every file that was tried (skipped files are not), with key and arrival of those loaded."""
     return outcomes.filter(F.col("status") != STATUS_SKIPPED).select(
         "arquivo",
         "status",
         F.col("motivo").alias("detalhes"),
         _ts(run_ts).alias("processado_em"),
+        "chave_acesso",
+        "modification_time",
     )
 
 
@@ -173,16 +175,25 @@ def winning_versions(outcomes: DataFrame, win_by: str = WIN_BY_NAME) -> DataFram
     """
     loaded = outcomes.filter(F.col("status") == STATUS_SUCCESS)
     return loaded.groupBy("chave_acesso").agg(
-        F.max_by(F.struct("arquivo", "inf"), _win_key(win_by)).alias("_win"),
+        F.max_by(F.struct("arquivo", "inf", "modification_time"), _win_key(win_by)).alias("_win"),
         F.count(F.lit(1)).alias("versoes_carregadas"),
     ).select(
         "chave_acesso",
         F.col("_win.arquivo").alias("arquivo"),
         F.col("_win.inf").alias("inf"),
+        F.col("_win.modification_time").alias("modification_time"),
         "versoes_carregadas",
     )
 
 
+def without_outdated(winners: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Winners but for those that arrived before a version of the same key in ``loaded``; ties go to the greater file name."""
+    later = loaded.groupBy("chave_acesso").agg(F.max(F.struct("modification_time", "arquivo")).alias("_stored"))
+    joined = winners.join(later, "chave_acesso", "left")
+    newest = F.col("_stored").isNull() | (F.struct("modification_time", "arquivo") >= F.col("_stored"))
+    return joined.where(newest).select(*winners.columns)
+
+
 def winning_headers(winners: DataFrame, run_ts=None) -> DataFrame:
     heads = documents.invoice_headers(winners)
     return heads.withColumn("carregado_em", _ts(run_ts)).select(*tables.HEADER_SCHEMA.names)

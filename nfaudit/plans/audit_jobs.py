@@ -11,6 +11,7 @@ from nfaudit.operators import approximate
 from nfaudit.operators import audit as audit_ops
 from nfaudit.operators import marts as mart_ops
 from nfaudit.operators.audit import TAXES
+from nfaudit.plans import stores
 from nfaudit.sources import tables
 
 ITEM_KEY = ("chave_acesso", "num_item")
@@ -113,8 +114,8 @@ def item_header_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audited_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The audited item table (silver layer)."""
-    return _audited(spark, tables_dir)
+    """Write the audited item table (silver layer) and return it."""
+    return stores.written(_audited(spark, tables_dir), "audited_items")
 
 
 def production_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -126,8 +127,8 @@ def production_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def invoice_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The invoice summary table (silver layer)."""
-    return _summary(spark, tables_dir)
+    """Write the invoice summary table (silver layer) and return it."""
+    return stores.written(_summary(spark, tables_dir), "invoice_summary")
 
 
 def invoice_flag_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,8 +147,8 @@ def invoice_flag_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def supplier_tax_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The supplier mart over production invoices."""
-    return mart_ops.supplier_tax_summary(_summary(spark, tables_dir))
+    """Write the supplier mart over production invoices and return it."""
+    return stores.written(mart_ops.supplier_tax_summary(_summary(spark, tables_dir)), "supplier_tax_summary")
 
 
 def supplier_tax_summary_all_environments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -169,7 +170,7 @@ def supplier_tax_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplier_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Suppliers numbered by goods value, largest first."""
-    return supplier_tax_summary(spark, tables_dir).select(
+    return mart_ops.supplier_tax_summary(_summary(spark, tables_dir)).select(
         "emit_cnpj", "emit_nome", "total_mercadorias", "ranking_volume"
     )
 
@@ -183,8 +184,8 @@ def top_suppliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The monthly mart over production invoices, by the issuer's wall-clock month."""
-    return mart_ops.monthly_trend(_summary(spark, tables_dir))
+    """Write the monthly mart over production invoices, by the issuer's wall-clock month, and return it."""
+    return stores.written(mart_ops.monthly_trend(_summary(spark, tables_dir)), "monthly_trend")
 
 
 def monthly_trend_all_environments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -213,13 +214,13 @@ def approx_monthly_active_suppliers(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def cfop_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The operation-code mart over production items."""
-    return mart_ops.cfop_profile(_audited(spark, tables_dir))
+    """Write the operation-code mart over production items and return it."""
+    return stores.written(mart_ops.cfop_profile(_audited(spark, tables_dir)), "cfop_profile")
 
 
 def cfop_volume_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each operation code's share of the production product value, in percent."""
-    return cfop_profile(spark, tables_dir).select("cfop", "pct_volume_total")
+    return mart_ops.cfop_profile(_audited(spark, tables_dir)).select("cfop", "pct_volume_total")
 
 
 def approx_cfop_invoice_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -271,8 +272,8 @@ def alert_priority(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alert_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The alert mart, ordered by severity then total divergence."""
-    return alert_ops.alert_queue(_audited(spark, tables_dir))
+    """Write the alert mart and return it by severity, then total divergence."""
+    return alert_ops.in_queue_order(stores.written(alert_ops.alert_queue(_audited(spark, tables_dir), ordered=False), "alert_queue"))
 
 
 def severity_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def rate_table_conformity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items with a declared rate that the issuer's state and regime do not allow for the product."""
     return assessments.rate_table_conformity(
         tables.items(spark, tables_dir), tables.headers(spark, tables_dir),
-        spark.read.parquet(tables.table_path(tables_dir, "regimes_emitentes")), spark.read.parquet(tables.table_path(tables_dir, "aliquotas_legais")),
+        spark.read.parquet(tables.table_path(spark, tables_dir, "regimes_emitentes")), spark.read.parquet(tables.table_path(spark, tables_dir, "aliquotas_legais")),
     )
 
 

@@ -1,18 +1,18 @@
 """Jobs over the landing folder and the file log: shredding, outcomes and the stores after a load.
 
-These jobs describe a load without writing it: each returns the rows a load
-of the given folder would produce.  ``nfaudit.plans.runs`` runs the load
-for real and writes the stores.
+The load jobs load the landing folder for real, into a fresh store folder that
+starts from the given stores, and return what was written.  The others only
+describe the files or the load.
 """
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nfaudit.operators import diagnostics
 from nfaudit.operators import ingest as ingest_ops
+from nfaudit.plans import runs, stores
 from nfaudit.sources import documents, landing, tables
 
 FOLDER = landing.DEFAULT_LANDING_FOLDER
@@ -40,6 +40,18 @@ def _winners(spark, tables_dir) -> DataFrame:
     return ingest_ops.winning_versions(_outcomes(spark, tables_dir))
 
 
+def _loaded(spark, tables_dir) -> tuple[str, runs.IngestResult]:
+    """A fresh store folder after loading the landing folder, and the load's result.  Rejected files don't fail it."""
+    root = stores.scratch_dir(spark, "load")
+    files = tables.landing(spark, tables_dir)
+    return root, runs.run_incremental_ingest(spark, files, root, seed_dir=tables_dir, folder=FOLDER, fail_on_error=False)
+
+
+def _store_after_load(spark, tables_dir, name) -> DataFrame:
+    root, _ = _loaded(spark, tables_dir)
+    return stores.read_store(spark, root, tables_dir, name)
+
+
 # ------------------------------------------------------------------ shredding
 
 
@@ -105,7 +117,8 @@ def pending_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of loading the landing folder: status and key per invoice file."""
-    return _outcomes(spark, tables_dir).select("arquivo", "status", "chave_acesso")
+    _, result = _loaded(spark, tables_dir)
+    return result.outcomes.select("arquivo", "status", "chave_acesso")
 
 
 def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,17 +128,17 @@ def ingest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def header_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The header store after loading the landing folder."""
-    return ingest_ops.upsert_headers(tables.headers(spark, tables_dir), _winners(spark, tables_dir))
+    return _store_after_load(spark, tables_dir, tables.HEADERS)
 
 
 def totals_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The totals store after loading the landing folder."""
-    return ingest_ops.upsert_totals(tables.totals(spark, tables_dir), _winners(spark, tables_dir))
+    return _store_after_load(spark, tables_dir, tables.TOTALS)
 
 
 def items_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The item store after loading the landing folder."""
-    return ingest_ops.replace_items(tables.items(spark, tables_dir), _winners(spark, tables_dir))
+    return _store_after_load(spark, tables_dir, tables.ITEMS)
 
 
 def item_surrogate_id(spark: SparkSession, tables_dir: str) -> DataFrame:

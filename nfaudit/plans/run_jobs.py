@@ -68,7 +68,8 @@ def _publish_url(spark: SparkSession) -> str:
         return url
     # Apache Derby ships with Spark and runs inside the driver's JVM: it serves
     # a single-JVM (local) session only.  A cluster sets the setting above.
-    return f"jdbc:derby:{os.path.join(stores.scratch_dir(spark, 'publish'), 'marts')};create=true"
+    folder = stores.scratch_dir(spark, "publish").removeprefix("file:")
+    return f"jdbc:derby:{os.path.join(folder, 'marts')};create=true"
 
 
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ access key at positions 3 to 6.  Every version of an invoice carries the
 same key, so all its rows sit in one partition, and a load rewrites only
 the months its keys fall in: Spark's dynamic partition overwrite replaces
 those partitions and leaves every other month untouched.  The file log is
-appended per run under ``arquivos_processados/run=<run>``.
+appended per run under ``arquivos_processados/run=<run>``, with the key and
+arrival time of each loaded file.
 
 Before the first load the stores come from a seed folder (``<name>.parquet``
 files), or are empty; the first load writes them whole.
@@ -79,10 +80,20 @@ def _appended(spark: SparkSession, store_root: str) -> DataFrame | None:
     folder = os.path.join(store_root, tables.LEDGER)
     if not storage.exists(spark, folder):
         return None
-    schema = T.StructType([*tables.LEDGER_SCHEMA.fields, T.StructField("run", T.StringType())])
+    versions = [T.StructField("chave_acesso", T.StringType()), T.StructField("modification_time", T.TimestampType())]
+    schema = T.StructType([*tables.LEDGER_SCHEMA.fields, *versions, T.StructField("run", T.StringType())])
     return spark.read.schema(schema).parquet(folder)
 
 
+def loaded_versions(spark: SparkSession, store_root: str, run_id: str) -> DataFrame:
+    """What earlier runs of the same stream loaded: access key, arrival time and file name."""
+    appended = _appended(spark, store_root)
+    if appended is None:
+        return spark.createDataFrame([], "chave_acesso string, modification_time timestamp, arquivo string")
+    same_stream = F.col("run").startswith(run_id.rpartition("-")[0]) & (F.col("run") != run_id)
+    return appended.where(same_stream & (F.col("status") == "sucesso")).select("chave_acesso", "modification_time", "arquivo")
+
+
 def read_ledger(spark: SparkSession, store_root: str, seed_dir: str | None, repeated_run: str | None = None) -> DataFrame:
     """The seed log plus every run's appended rows.
 
@@ -146,7 +157,7 @@ def overwrite_months(store_root: str, name: str, rows: DataFrame, months: list[s
     """
     spark = rows.sparkSession
     keyed = rows.withColumn(KEY_MONTH, key_month(F.col("chave_acesso")))
-    staged = keyed.unionByName(_placeholders(spark, name, months)).checkpoint()
+    staged = storage.checkpointed(keyed.unionByName(_placeholders(spark, name, months)))
     (
         staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -166,9 +177,12 @@ def append_ledger(store_root: str, run_id: str, rows: DataFrame) -> None:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint directory."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    base = base[len("file:"):] if base.startswith("file:") else base
-    return os.path.join(base, "nfaudit", f"{label}-{new_run_id()}")
+    """The name of a fresh folder in the checkpoint folder that the cluster shares."""
+    return os.path.join(storage.shared_folder(spark), "nfaudit", f"{label}-{new_run_id()}")
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """Write a table to a fresh shared folder and return it as stored."""
+    path = os.path.join(scratch_dir(rows.sparkSession, name), name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)

@@ -9,6 +9,8 @@ Only the file listing and names are looked at here, so Catalyst prunes the
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +21,8 @@ DEFAULT_LANDING_FOLDER = "/data/landing/nfe"
 INVOICE_SUFFIX = ".xml"
 
 
-def normalized_path(path: Column) -> Column:
-    """The path without a ``file:`` scheme, so listings and settings compare equal."""
-    return F.regexp_replace(path, r"^file:(//)?", "")
+# Scheme and host in front of a full path, as in hdfs://host:8020/landing.
+_STORE = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?(?=/)"
 
 
 def base_name(path: Column) -> Column:
@@ -29,15 +30,16 @@ def base_name(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]*)$", 1)
 
 
-def parent_folder(path: Column) -> Column:
-    return F.regexp_extract(normalized_path(path), r"^(.*)/[^/]*$", 1)
-
+def in_folder(path: Column, folder: str) -> Column:
+    """Whether a file lies directly in ``folder``.
 
-def _folder_literal(folder: str) -> str:
-    folder = folder[len("file:"):] if folder.startswith("file:") else folder
-    while folder.startswith("//"):
-        folder = folder[1:]
-    return folder.rstrip("/") or "/"
+    A folder without a scheme, or a local one, is compared without scheme and
+    host, since listings give full paths for folders named without them.
+    """
+    local = folder.startswith("file:") or not re.match(_STORE, folder)
+    wanted = (re.sub(_STORE, "", folder) if local else folder).rstrip("/")
+    parent = F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    return (F.regexp_replace(parent, _STORE, "") if local else parent) == F.lit(wanted)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,10 +66,9 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_files(landing: DataFrame, folder: str = DEFAULT_LANDING_FOLDER) -> DataFrame:
     """Files directly in ``folder`` whose name ends in '.xml', with ``arquivo`` = base name."""
-    want = _folder_literal(folder)
     named = landing.withColumn("arquivo", base_name(F.col("path")))
     return named.filter(
-        (parent_folder(F.col("path")) == F.lit(want))
+        in_folder(F.col("path"), folder)
         & F.col("arquivo").endswith(INVOICE_SUFFIX)
     )
 

@@ -20,6 +20,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from nfaudit.storage import exists
+
 HEADERS = "nfe_cabecalho"
 ITEMS = "nfe_itens"
 TOTALS = "nfe_totais"
@@ -88,19 +90,16 @@ SCHEMAS = {
 }
 
 
-def table_path(base_dir: str, name: str) -> str:
-    """Location of a stored table: ``<base>/<name>.parquet`` or ``<base>/<name>``."""
-    file_form = os.path.join(base_dir, f"{name}.parquet")
-    if os.path.exists(file_form) or "://" in base_dir:
-        return file_form
-    folder_form = os.path.join(base_dir, name)
-    return folder_form if os.path.exists(folder_form) else file_form
+def table_path(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Location of a stored table: ``<base>/<name>``, else ``<base>/<name>.parquet``."""
+    folder_form, file_form = os.path.join(base_dir, name), os.path.join(base_dir, f"{name}.parquet")
+    return folder_form if exists(spark, folder_form) and not exists(spark, file_form) else file_form
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a stored table with its declared column order and types."""
     schema = SCHEMAS[name]
-    df = spark.read.parquet(table_path(base_dir, name))
+    df = spark.read.parquet(table_path(spark, base_dir, name))
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -111,8 +110,7 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read a store, or an empty one when it does not exist yet."""
-    path = table_path(base_dir, name)
-    if "://" not in path and not os.path.exists(path):
+    if not exists(spark, table_path(spark, base_dir, name)):
         return empty_table(spark, name)
     return read_table(spark, base_dir, name)
 

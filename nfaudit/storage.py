@@ -7,20 +7,26 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Rows computed once and kept in the checkpoint folder that the whole cluster shares.
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder, which the whole cluster shares.
 
-    ``spark.checkpoint.dir`` names that folder.  A session without it gets a
-    temporary one, but only in local mode, where every task sees it.
+    ``spark.checkpoint.dir`` names it.  A session without it gets a temporary
+    one, but only in local mode, where every task sees it.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        folder = df.sparkSession.conf.get("spark.checkpoint.dir", None)
+        folder = spark.conf.get("spark.checkpoint.dir", None)
         if folder is None:
             if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that the cluster shares")
             folder = tempfile.mkdtemp(prefix="nfaudit-checkpoints-")
         context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Rows computed once and kept in the shared checkpoint folder."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 

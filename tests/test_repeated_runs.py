@@ -35,3 +35,37 @@ def test_failed_refresh_is_made_up_for(spark, arrived, tmp_path):
     audit = lambda: runs.audit_run(spark, good, root, runs.warehouse_folder(root), folder=invoices.FOLDER, strict=False)
     assert audit() is not None and stores.runs_to_refresh(spark, root) == []
     assert audit() is None
+
+
+def test_older_resend_in_a_later_batch_loses(spark, tmp_path):
+    root = str(tmp_path / "stores")
+    batches = [("b.xml", 2, 30), ("a.xml", 1, 10), ("c.xml", 3, 40)]
+    seen = []
+    for n, (name, items, minute) in enumerate(batches):
+        arrived = invoices.landing_rows(spark, [(name, invoices.invoice(KEY, items))], minute)
+        runs.run_incremental_ingest(spark, arrived, root, folder=invoices.FOLDER, run_id=f"stream-{n:08d}", win_by="arrival")
+        seen.append(stores.read_store(spark, root, None, "nfe_itens").count())
+    assert seen == [2, 2, 3]
+
+
+def test_run_after_a_failed_one_rebuilds_all_tables(spark, arrived, tmp_path):
+    root = str(tmp_path / "stores")
+    warehouse = runs.warehouse_folder(root)
+    runs.run_incremental_ingest(spark, arrived, root, folder=invoices.FOLDER, fail_on_error=False)
+    finish = lambda: {r.tabela: (r.linhas_antes, r.linhas) for r in runs.finish_failed_run(spark, arrived, root, warehouse, folder=invoices.FOLDER).collect()}
+    first = finish()
+    assert len(first) == 6 and first["silver_nfe_itens_calculado"] == (0, 2) and first["silver_nfe_resumo"] == (0, 1)
+    assert finish() == {name: (n, n) for name, (_, n) in first.items()}
+    log = stores.read_ledger(spark, root, None)
+    assert log.where("arquivo = 'a.xml'").count() == 1 and log.where("arquivo = 'bad.xml'").count() == 3
+
+
+@pytest.mark.parametrize("folder, inside", [
+    ("/landing/nfe", True), ("/landing/nfe/", True), ("file:///landing/nfe", True), ("hdfs://host:8020/landing/nfe", True),
+    ("hdfs://other/landing/nfe", False), ("/landing", False),
+])
+def test_folders_with_and_without_scheme(spark, folder, inside):
+    from nfaudit.sources import landing
+
+    path = spark.createDataFrame([("hdfs://host:8020/landing/nfe/a.xml",)], "path string")
+    assert (path.where(landing.in_folder(path.path, folder)).count() == 1) == inside
