@@ -1,11 +1,12 @@
-"""Katz backoff scores: exact counts, probabilities that sum to one, and a gain on held-out texts."""
+"""Katz backoff scores: equal to a plain model of word pairs, probabilities that sum to one, and a gain on held-out texts."""
 
 import math
 import os
+import random
 import re
 from collections import Counter
 
-import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from nfaudit.llm import scoring
@@ -15,18 +16,53 @@ def plain_words(text):
     return [w for w in re.split(r"[\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or "")) if w] + ["\n"]
 
 
-def test_probabilities_sum_to_one(spark):
-    """Made-up texts, few and many, so that the discounts are estimated or not."""
-    for texts in (["a b", "a"], ["The cat, a dog. " * i + f"w{i % 40} x{i}" for i in range(200)], [None, ""]):
-        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-        rows = scoring.counted(docs, F.lit(True))
-        model = scoring.train(rows)
-        counts = np.array([tuple(r)[1:] for r in rows.groupBy("word").agg(*(F.sum(c) for c in scoring.COUNTS)).collect()])
-        assert counts.sum() == model.tokens == sum(len(plain_words(t)) for t in texts)
-        assert 0 < model.unknown < 1
-        both = np.vstack([counts, np.zeros((1, scoring.CLASSES), dtype=int)])
-        assert np.allclose(model.probabilities(both).sum(axis=0), 1)
-        assert math.isclose(model.frequency(both.sum(axis=1)).sum(), 1)
+def discounts(having):
+    """Good-Turing factors of the counts 1 to 5, or half an event off where they can't be estimated."""
+    common = 6 * having[6] / having[1] if having[1] else 1
+    out = {}
+    for r in range(1, 6):
+        found = ((r + 1) * having[r + 1] / (r * having[r]) - common) / (1 - common) if having[r] and common != 1 else 0
+        out[r] = found if 0 < found < 1 else (r - 0.5) / r
+    return out
+
+
+def plain_model(texts):
+    """Probability of a word after another, with all counts in one place; None stands for the unknown word."""
+    words = Counter(w for t in texts for w in plain_words(t))
+    pairs = Counter(p for t in texts for p in zip(["\n", *plain_words(t)], plain_words(t)))
+    of_words, of_pairs = discounts(Counter(words.values())), discounts(Counter(pairs.values()))
+    seen = {w: of_words.get(n, 1) * n / (sum(words.values()) + 1) for w, n in words.items()}
+    low = lambda w: seen.get(w, 1 - sum(seen.values()))
+    after = {}
+    for (a, b), n in pairs.items():
+        after.setdefault(a, {})[b] = of_pairs.get(n, 1) * n / (words[a] + 1)
+    backoff = {a: (1 - sum(found.values())) / (1 - sum(map(low, found))) for a, found in after.items()}
+    return words, lambda a, b: after[a][b] if b in after.get(a, {}) else backoff.get(a, 1) * low(b)
+
+
+@pytest.mark.parametrize("texts", [
+    ["a b", "a"],
+    ["The cat, a dog. " * i + f"w{i % 40} x{i}" for i in range(200)],
+    [" ".join(f"v{int(random.Random(i * 99 + j).paretovariate(0.7)) % 300}" for j in range(i % 90)) for i in range(900)],
+    [None, ""],
+])
+def test_scores_equal_plain_word_pairs(spark, texts):
+    """Made-up texts, few and many, so that the discounts are estimated or not; every fourth is only scored."""
+    docs = spark.createDataFrame([(i * 1000, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    words, probability = plain_model([t for i, t in enumerate(texts) if i % 4 != 3])
+    for a in [*list(words)[:30], None]:
+        assert math.isclose(sum(probability(a, b) for b in [*words, None]), 1)
+    out = {r.doc_id // 1000: r.score for r in scoring.score(docs, F.col("doc_id") % 4000 == 3000).collect()}
+    assert out.keys() == set(range(len(texts)))
+    for i, t in enumerate(texts):
+        assert math.isclose(out[i], sum(math.log10(probability(a, b)) for a, b in zip(["\n", *plain_words(t)], plain_words(t))), rel_tol=1e-9)
+
+
+def test_repeated_phrase_scores_above_its_words(spark):
+    """A made-up phrase seen 500 times is likelier than the same words in another order."""
+    rows = [(i, "red fox jumps over lazy dogs") for i in range(500)] + [(1000, "red fox jumps over lazy dogs"), (1001, "dogs jumps fox lazy over red")]
+    out = {r.doc_id: r for r in scoring.score(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 1000).collect()}
+    assert math.isclose(out[1000].base_score, out[1001].base_score) and out[1000].score > out[1001].score + 5
 
 
 def test_scores_of_documents(spark, sf0001):
