@@ -1,11 +1,10 @@
-"""Passages that several documents share, found with a sparse suffix array.
-
-Only some of a text's suffixes are kept: those at minimisers, the positions
-whose run of words has the smallest hash within a window.  Texts that share a
-passage choose the same positions in it.  The suffixes are sorted over the
-whole cluster, neighbours are compared, and a match is extended to both sides.
-A suffix carries as many hashed words around its position as a shortest passage
-needs, so matches are judged without going back to the texts.
+"""Passages that several documents share, found by their shortest windows.
+
+A passage is long enough if it holds a window of as many words as the shortest
+one has.  Each window is filed under its minimiser, the run of words in it with
+the smallest hash, so equal windows come under equal keys.  Only windows whose
+key stands in several documents are looked at one by one.  Every window that two
+documents hold is then reported, however many others share a part of it.
 """
 
 from __future__ import annotations
@@ -21,116 +20,63 @@ from pyspark.sql import functions as F
 from nfaudit.llm.common import table
 from nfaudit.storage import checkpointed
 
-#: Words of the shortest passage that is reported, and of the runs that are hashed to choose positions.
+#: Words of the shortest passage that is reported, and of the runs that are hashed to choose keys.
 SHORTEST = 50
 RUN = 16
-_SORTED = ["key", "right", "doc_id", "at"]
-_EDGE = "key long, left binary, right binary, doc_id long, at int"
-_FOUND = f"{_EDGE}, first int, after int, other_id long"
-
-
-def minimisers(words: np.ndarray, run: int, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions whose run of words has the smallest hash of some window of runs, and these hashes."""
-    n = len(words) - run + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64)
-    hashes = np.zeros(n, dtype=np.uint64)
-    for i in range(run):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i:i + n]
-    hashes ^= hashes >> np.uint64(29)
-    hashes *= np.uint64(0xBF58476D1CE4E5B9)
-    span = min(window, n)
-    least = np.lib.stride_tricks.sliding_window_view(hashes, span).argmin(axis=1) + np.arange(n - span + 1)
-    chosen = np.unique(least)
-    return chosen, hashes[chosen]
-
-
-def suffixes(docs: DataFrame, shortest: int, run: int) -> DataFrame:
-    """One row per kept suffix: hash of its first words, hashed words to the left (nearest first) and to the right."""
-    window = shortest - run + 1
-
-    def of_text(text: str) -> tuple[np.ndarray, list[bytes], list[bytes], np.ndarray]:
+
+
+def filed_windows(docs: DataFrame, shortest: int, run: int) -> DataFrame:
+    """Neighbouring windows with the same minimiser: its hash as key, the first window's place and the hashes of all."""
+    span = shortest - run + 1
+
+    def of_text(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = np.array([xxhash.xxh3_64_intdigest(w) for w in text.encode().split()], dtype=np.uint64)
-        at, keys = minimisers(words, run, window)
-        short = np.maximum(words >> np.uint64(48), np.uint64(1)).astype(">u2")
-        padded = np.concatenate([np.zeros(window, ">u2"), short, np.zeros(shortest, ">u2")])
-        around = lambda start, size: padded[start[:, None] + np.arange(size)]
-        left = np.ascontiguousarray(around(at, window)[:, ::-1])
-        right = around(at + window, shortest)
-        return keys.view(np.int64), [r.tobytes() for r in left], [r.tobytes() for r in right], at
+        n = len(words) - shortest + 1
+        if n <= 0:
+            return (np.zeros(0, np.uint64),) * 3
+        runs = np.zeros(len(words) - run + 1, dtype=np.uint64)
+        for i in range(run):
+            runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(runs)]
+        runs ^= runs >> np.uint64(29)
+        runs *= np.uint64(0xBF58476D1CE4E5B9)
+        least = np.lib.stride_tricks.sliding_window_view(runs, span).argmin(axis=1) + np.arange(n)
+        # Runs that together cover the window.
+        windows = np.zeros(n, dtype=np.uint64)
+        for i in [*range(0, span - 1, run), span - 1]:
+            windows = (windows ^ windows >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) + runs[i:i + n]
+        first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+        return runs[least[first]], first, windows
 
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
                 if doc_id is not None and text:
-                    keys, left, right, at = of_text(text)
-                    if len(at):
+                    keys, first, windows = of_text(text)
+                    if len(keys):
+                        ends = np.r_[first, len(windows)].astype(np.int32) * 8
+                        packed = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(windows.tobytes())])
                         yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys), pa.array(left, pa.binary()), pa.array(right, pa.binary()), pa.array(np.full(len(at), doc_id)), pa.array(at.astype(np.int32))],
-                            names=["key", "left", "right", "doc_id", "at"],
+                            [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), doc_id)), pa.array(first.astype(np.int32)), packed], names=["key", "doc_id", "first", "windows"],
                         )
 
-    return docs.select("doc_id", "text").mapInArrow(over, _EDGE)
-
+    return docs.select("doc_id", "text").mapInArrow(over, "key long, doc_id long, first int, windows binary")
 
-def _same(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """How many values two rows share from their start; 0 marks a text's end."""
-    differs = (a != b) | (a == 0)
-    return np.where(differs.any(axis=1), differs.argmax(axis=1), a.shape[1])
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        packed = batch.column("windows").to_pylist()
+        sizes = np.array([len(p) // 8 for p in packed], dtype=np.int64)
+        row = np.repeat(np.arange(len(sizes)), sizes)
+        place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        first = batch.column("first").to_numpy()[row] + place
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.frombuffer(b"".join(packed), np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(first.astype(np.int32))], names=["window", "doc_id", "first"],
+        )
 
-def _compare(rows: pa.Table, shortest: int) -> list[tuple[np.ndarray, ...]]:
-    """Matches of each sorted row with the nearest rows of other documents before and after it: row, first word, word after the last, other document."""
-    key, doc, at = (rows[c].to_numpy() for c in ("key", "doc_id", "at"))
-    words = lambda c: np.frombuffer(b"".join(rows[c].to_pylist()), dtype=">u2").reshape(len(key), -1)
-    left, right, index = words("left"), words("right"), np.arange(len(key))
-    starts = np.flatnonzero(np.r_[True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1])])
-    run = np.searchsorted(starts, index, side="right") - 1
-    out = []
-    for other in (starts[run] - 1, np.r_[starts[1:], len(key)][run]):
-        row = np.flatnonzero((other >= 0) & (other < len(key)))
-        row = row[key[row] == key[other[row]]]
-        with_ = other[row]
-        before, after = _same(left[row], left[with_]), _same(right[row], right[with_])
-        long = before + after >= shortest
-        out.append((row[long], (at[row] - before)[long], (at[row] + after)[long], doc[with_][long]))
-    return out
 
-
-def _neighbours(shortest: int, edges: bool):
-    """Compares sorted rows batch by batch; with ``edges`` also returns a partition's outermost rows."""
-
-    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
-        for batch in batches:
-            now = pa.Table.from_batches([batch])
-            if not len(now):
-                continue
-            if edges and held is None:
-                yield edge(now.slice(0, 1))
-            now = now if held is None else pa.concat_tables([held, now])
-            for row, first, after, other in _compare(now, shortest):
-                if len(row):
-                    blank = pa.nulls(len(row))
-                    yield pa.RecordBatch.from_arrays(
-                        [blank.cast(pa.int64()), blank.cast(pa.binary()), blank.cast(pa.binary()), now["doc_id"].combine_chunks().take(pa.array(row)), blank.cast(pa.int32()),
-                         pa.array(first.astype(np.int32)), pa.array(after.astype(np.int32)), pa.array(other)], names=names,
-                    )
-            # The last row, and the last one before it of another document, meet what follows.
-            doc = now["doc_id"].to_numpy()
-            apart = np.flatnonzero(doc != doc[-1])[-1:]
-            held = now.take(pa.array([*apart, len(doc) - 1]))
-        if edges and held is not None:
-            yield edge(held)
-
-    names = ["key", "left", "right", "doc_id", "at", "first", "after", "other_id"]
-
-    def edge(rows: pa.Table) -> pa.RecordBatch:
-        none = pa.nulls(len(rows))
-        columns = [rows[c].combine_chunks() for c in names[:5]] + [none.cast(pa.int32()), none.cast(pa.int32()), none.cast(pa.int64())]
-        return pa.RecordBatch.from_arrays(columns, names=names)
-
-    return over
+def _in_several(rows: DataFrame, key: str) -> DataFrame:
+    """Values of ``key`` that several documents have, with the smallest and the largest of their ids."""
+    return rows.groupBy(key).agg(F.min("doc_id").alias("least_id"), F.max("doc_id").alias("most_id")).where("least_id < most_id")
 
 
 def shared_passages(docs: DataFrame, shortest: int = SHORTEST, run: int = RUN) -> DataFrame:
@@ -138,19 +84,15 @@ def shared_passages(docs: DataFrame, shortest: int = SHORTEST, run: int = RUN) -
 
     Returns ``doc_id``, ``first_word`` (from 0), ``words`` and ``other_id``, one
     document with part of the passage.  Overlapping passages of a document are
-    joined into one.  Words end at ASCII white space.  A passage is judged by
-    the neighbours of its suffixes; where three texts overlap in different
-    parts, one that continues further to the left can hide behind one that
-    continues further to the right.  Null, empty and short texts have no
-    passages, and rows that repeat a doc_id count as one document.
+    joined into one.  Words end at ASCII white space.  Null, empty and short
+    texts have no passages, and rows that repeat a doc_id count as one document.
     """
-    # Ranges are cut by document too, so that a passage in very many documents is spread over many tasks.
-    ordered = suffixes(docs, shortest, run).repartitionByRange(*_SORTED).sortWithinPartitions(*_SORTED)
-    found = checkpointed(ordered.mapInArrow(_neighbours(shortest, edges=True), _FOUND))
-    # Two or three rows of each partition: neighbours that a cut has parted.
-    edges = found.where("key is not null").select("key", "left", "right", "doc_id", "at").coalesce(1).sortWithinPartitions(*_SORTED)
-    columns = ["doc_id", "first", "after", "other_id"]
-    spans = found.where("key is null").select(*columns).unionByName(edges.mapInArrow(_neighbours(shortest, edges=False), _FOUND).select(*columns))
+    filed = filed_windows(docs, shortest, run)
+    kept = checkpointed(filed.join(_in_several(filed, "key").select("key"), "key", "left_semi"))
+    windows = kept.select("doc_id", "first", "windows").mapInArrow(_one_by_one, "window long, doc_id long, first int")
+    spans = windows.join(_in_several(windows, "window"), "window").select(
+        "doc_id", "first", (F.col("first") + shortest).alias("after"), F.when(F.col("doc_id") == F.col("least_id"), F.col("most_id")).otherwise(F.col("least_id")).alias("other_id"),
+    )
     order = Window.partitionBy("doc_id").orderBy("first", "after")
     reach = F.max("after").over(order.rowsBetween(Window.unboundedPreceding, -1))
     return (

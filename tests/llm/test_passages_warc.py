@@ -55,6 +55,20 @@ def test_passages_equal_brute_force(spark, partitions):
     assert passages.shared_passages(df.limit(0)).count() == 0
 
 
+def test_passage_behind_a_common_line(spark):
+    """Made-up texts: all share a line of 30 words; pairs of them also share the 25 words before it, and others what follows."""
+    draw = random.Random(8)
+    text = lambda n: [f"w{draw.randrange(10**6)}" for _ in range(n)]
+    line, befores, afters = text(30), [text(25) for _ in range(20)], [text(25) for _ in range(20)]
+    docs = {i: text(20) + befores[i % 20] + line + text(60) for i in range(40)}
+    docs |= {40 + i: text(45) + line + afters[i % 20] + text(40) for i in range(40)}
+    out = passages.shared_passages(spark.createDataFrame([(i, " ".join(w)) for i, w in docs.items()], "doc_id long, text string")).collect()
+    found = {i: set() for i in docs}
+    for r in out:
+        found[r.doc_id] |= set(range(r.first_word, r.first_word + r.words))
+    assert found == plain(docs, 50) and all(found.values())
+
+
 ODD = ["", "\r\n", "\r\n\r\n", "a\r", "\n", "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n", "é漢😀" * 900, "x" * 999, "x" * 1000, "\r\n" * 700, "y\r\n\r" * 500]
 
 
