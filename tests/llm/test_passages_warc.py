@@ -69,6 +69,12 @@ def test_passage_behind_a_common_line(spark):
     assert found == plain(docs, 50) and all(found.values())
 
 
+def test_long_texts_of_one_word(spark):
+    """Two made-up copies of one word repeated, longer together than what a task gets at once."""
+    docs = spark.createDataFrame([(1, "a " * 30_000), (2, "a " * 30_000)], "doc_id long, text string")
+    assert sorted(map(tuple, passages.shared_passages(docs).collect())) == [(1, 0, 30_000, 2), (2, 0, 30_000, 1)]
+
+
 ODD = ["", "\r\n", "\r\n\r\n", "a\r", "\n", "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n", "é漢😀" * 900, "x" * 999, "x" * 1000, "\r\n" * 700, "y\r\n\r" * 500]
 
 
