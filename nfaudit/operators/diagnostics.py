@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from nfaudit.functions import dates
 from nfaudit.functions.money import exact_sum, r2
 from nfaudit.operators import ingest as ingest_ops
-from nfaudit.sources import documents
 
 
 def orphan_items(items: DataFrame, headers: DataFrame) -> DataFrame:
@@ -105,7 +104,7 @@ def utc_date(ts_col) -> F.Column:
 def late_arrivals(outcomes: DataFrame) -> DataFrame:
     """Loaded files that arrived in a later month than their invoice was issued."""
     loaded = outcomes.filter(F.col("status") == ingest_ops.STATUS_SUCCESS)
-    issued_text = documents.text_of(documents.first(F.col("inf.ide"))["dhEmi"])
+    issued_text = F.col("inf.data_emissao")
     arrival = utc_date(F.col("modification_time"))
     rows = loaded.select(
         "arquivo",
@@ -163,7 +162,7 @@ def invoice_resend_history(
         F.col("arquivo").alias("arquivo_vencedor"),
         "arquivo_anterior",
         F.coalesce(F.col("itens_antes"), F.lit(0)).cast("long").alias("itens_antes"),
-        F.coalesce(F.size(F.col("inf.det")), F.lit(0)).cast("long").alias("itens_depois"),
+        F.coalesce(F.size(F.col("inf.itens")), F.lit(0)).cast("long").alias("itens_depois"),
     )
 
 
@@ -171,8 +170,8 @@ def months_touched(winners: DataFrame, stored_headers: DataFrame) -> DataFrame:
     """Issuer-month cells a load changes: each touched key's new cell and its old one."""
     new_cells = winners.select(
         "chave_acesso",
-        documents.text_of(documents.first(F.col("inf.emit"))["CNPJ"]).alias("emit_cnpj"),
-        dates.wall_clock_month(documents.text_of(documents.first(F.col("inf.ide"))["dhEmi"])).alias("ano_mes"),
+        "inf.emit_cnpj",
+        dates.wall_clock_month(F.col("inf.data_emissao")).alias("ano_mes"),
     )
     old_cells = stored_headers.join(winners.select("chave_acesso"), on="chave_acesso", how="left_semi").select(
         "chave_acesso", "emit_cnpj", dates.wall_clock_month(F.col("data_emissao")).alias("ano_mes")
@@ -193,8 +192,8 @@ def invoice_month_moves(winners: DataFrame, stored_headers: DataFrame) -> DataFr
     new = winners.select(
         "chave_acesso",
         F.col("arquivo").alias("arquivo_vencedor"),
-        documents.text_of(documents.first(F.col("inf.emit"))["CNPJ"]).alias("emit_cnpj_depois"),
-        dates.wall_clock_month(documents.text_of(documents.first(F.col("inf.ide"))["dhEmi"])).alias("ano_mes_depois"),
+        F.col("inf.emit_cnpj").alias("emit_cnpj_depois"),
+        dates.wall_clock_month(F.col("inf.data_emissao")).alias("ano_mes_depois"),
     )
     old = stored_headers.select(
         "chave_acesso",

@@ -63,14 +63,10 @@ def xml_directory_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def xml_parse_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each invoice file parsed into one nested invoice: header, items and totals."""
     docs = _assessed(spark, tables_dir)
-    header = F.struct(*documents.header_columns(F.col("inf")))
-    items = F.transform(F.col("inf.det"), lambda d: F.struct(*documents.item_columns(d)))
-    group = documents.first(F.filter(F.col("inf.total"), lambda t: F.size(t["ICMSTot"]) > 0))
-    tot = documents.first(group["ICMSTot"])
-    totals = F.struct(*[documents.number_of(tot[leaf]).alias(n) for n, leaf in documents.TOTAL_FIELDS])
+    part = lambda fields: F.struct(*(f"inf.{name}" for name, *_ in fields))
     return docs.select(
         "arquivo", "status", "motivo", "chave_acesso",
-        header.alias("cabecalho"), items.alias("itens"), totals.alias("totais"),
+        part(documents.HEADER_FIELDS).alias("cabecalho"), "inf.itens", part(documents.TOTAL_FIELDS).alias("totais"),
     )
 
 

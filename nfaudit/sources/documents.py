@@ -1,98 +1,35 @@
-"""Shredding NF-e XML documents with Spark's ``from_xml``.
-
-A landing file becomes one parsed row: the first ``infNFe`` of the document,
-its header, its items with their taxes and its declared totals, plus the
-verdict on whether the file loads or is set aside with a reason.
-
-How the bytes are read:
-
-* The text is decoded by the declared encoding: ISO-8859-1 when the XML
-  declaration says so, otherwise UTF-8 with an optional byte-order mark.
-  Bytes that are not valid in that encoding make the file malformed.
-* ``from_xml`` parses the text with namespace prefixes ignored.  The
-  namespace of ``infNFe`` is checked separately: the default namespace in
-  scope (``xmlns`` on the element or its ancestors), or the URI bound to the
-  prefix the element is written with.
-* Every leaf is declared as an array of strings and its first value is taken,
-  because the first occurrence of a repeated tag is the one that counts.
-  Empty elements give NULL.  Amounts are read with a strict number pattern
-  before the cast, so '1,50' gives NULL instead of a wrong value.
-* The tax group of an item (ICMS00, ICMS20, PISAliq, PISNT, ...) varies by
-  name; it is declared as a map from tag name to a struct, and the first
-  value in document order is used.
-
-The parse is wrapped in ``explode(array(...))`` so the optimiser keeps one
-``from_xml`` per file however many columns read from it.
+"""Reading NF-e XML documents into nested invoices.
+
+Each file goes through a namespace-aware XML parser inside the tasks, one file
+at a time.  The parser follows the declared encoding and the byte-order mark,
+and finds the first ``infNFe`` at whatever depth it stands, such as inside the
+envelope of a web service.  What comes back is one nested invoice per file (its
+header, the list of its items with their taxes, its declared totals) and
+the verdict on whether the file loads or is set aside with a reason.
+
+The first of several children with the same tag counts, surrounding white
+space is removed, and an empty element gives NULL.  Amounts must be plain or
+exponent numbers, so '1,50' gives NULL instead of a wrong value.  The tax
+group of an item (ICMS00, ICMS20, PISAliq, PISNT, ...) varies by name; its first
+child element is used.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+from collections.abc import Callable, Iterator
+from itertools import accumulate, chain
+from typing import NamedTuple
+from xml.etree import ElementTree
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 NFE_NAMESPACE = "http://www.portalfiscal.inf.br/nfe"
 
-_S = T.StringType()
-
-
-def _leaves(*names: str) -> T.StructType:
-    return T.StructType([T.StructField(n, T.ArrayType(_S)) for n in names])
-
-
-def _arr(t) -> T.ArrayType:
-    return T.ArrayType(t)
-
-
-_TAX_VARIANT = _leaves("vBC", "pICMS", "vICMS", "pPIS", "vPIS", "pCOFINS", "vCOFINS")
-_TAX_GROUP = T.MapType(_S, _TAX_VARIANT)
-_DET = T.StructType(
-    [
-        T.StructField("_nItem", _S),
-        T.StructField("prod", _arr(_leaves("cProd", "xProd", "NCM", "CFOP", "uCom", "qCom", "vUnCom", "vProd"))),
-        T.StructField(
-            "imposto",
-            _arr(T.StructType([T.StructField(g, _arr(_TAX_GROUP)) for g in ("ICMS", "PIS", "COFINS")])),
-        ),
-    ]
-)
-_INF_NFE = T.StructType(
-    [
-        T.StructField("_Id", _S),
-        T.StructField("_xmlns", _S),
-        T.StructField("ide", _arr(_leaves("nNF", "serie", "dhEmi", "natOp", "tpNF", "tpAmb"))),
-        T.StructField("emit", _arr(_leaves("CNPJ", "xNome", "IE"))),
-        T.StructField("dest", _arr(_leaves("CNPJ", "xNome", "IE"))),
-        T.StructField("det", _arr(_DET)),
-        T.StructField(
-            "total",
-            _arr(T.StructType([T.StructField("ICMSTot", _arr(_leaves("vBC", "vICMS", "vPIS", "vCOFINS", "vProd", "vNF")))])),
-        ),
-    ]
-)
-_NFE = T.StructType([T.StructField("_xmlns", _S), T.StructField("infNFe", _arr(_INF_NFE))])
-DOCUMENT_SCHEMA = T.StructType(
-    [
-        T.StructField("_xmlns", _S),
-        T.StructField("NFe", _arr(_NFE)),
-        T.StructField("infNFe", _arr(_INF_NFE)),
-        T.StructField("_corrupt_record", _S),
-    ]
-)
-
-_XML_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-    "ignoreNamespace": "true",
-}
-
-# Encodings read as ISO-8859-1 when the XML declaration names them.
-_LATIN1_NAMES = ("iso-8859-1", "iso8859-1", "latin1", "latin-1", "l1")
-
-# A number as Python's float() reads it, without digit separators.
-_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-_INTEGER = r"^[+-]?\d+$"
-
 # Quarantine reasons, in the order they are checked.
 REASON_MALFORMED = "xml_malformado"
 REASON_NO_INVOICE = "sem_infNFe"
@@ -105,292 +42,251 @@ REASON_BAD_ITEM_NUMBER = "nItem_invalido"
 REASON_NO_KEY = "sem_Id"
 REASON_REPEATED_ITEM_NUMBER = "nItem_repetido"
 
+HEADER_FIELDS = (
+    ("numero_nf", "ide", "nNF"),
+    ("serie", "ide", "serie"),
+    ("data_emissao", "ide", "dhEmi"),
+    ("natureza_operacao", "ide", "natOp"),
+    ("tipo_nf", "ide", "tpNF"),
+    ("ambiente", "ide", "tpAmb"),
+    ("emit_cnpj", "emit", "CNPJ"),
+    ("emit_nome", "emit", "xNome"),
+    ("emit_ie", "emit", "IE"),
+    ("dest_cnpj", "dest", "CNPJ"),
+    ("dest_nome", "dest", "xNome"),
+    ("dest_ie", "dest", "IE"),
+)
+ITEM_TEXT_FIELDS = (
+    ("codigo_produto", "cProd"),
+    ("descricao_produto", "xProd"),
+    ("ncm", "NCM"),
+    ("cfop", "CFOP"),
+    ("unidade", "uCom"),
+)
+ITEM_NUMBER_FIELDS = (("quantidade", "qCom"), ("valor_unitario", "vUnCom"), ("valor_produto", "vProd"))
+TAX_FIELDS = (
+    ("icms_bc", "ICMS", "vBC"),
+    ("icms_aliquota", "ICMS", "pICMS"),
+    ("icms_valor_declarado", "ICMS", "vICMS"),
+    ("pis_aliquota", "PIS", "pPIS"),
+    ("pis_valor_declarado", "PIS", "vPIS"),
+    ("cofins_aliquota", "COFINS", "pCOFINS"),
+    ("cofins_valor_declarado", "COFINS", "vCOFINS"),
+)
+TOTAL_FIELDS = (
+    ("vbc_total", "vBC"),
+    ("icms_total", "vICMS"),
+    ("pis_total", "vPIS"),
+    ("cofins_total", "vCOFINS"),
+    ("vprod_total", "vProd"),
+    ("vnf_total", "vNF"),
+)
 
-# windows-1252 is ISO-8859-1 but for these codes.
-_WINDOWS_NAMES = ("windows-1252", "cp1252")
-_WINDOWS_SIGNS = "€‚ƒ„…†‡ˆ‰Š‹ŒŽ‘’“”•–—˜™š›œžŸ"
-_WINDOWS_CODES = "".join(chr(sign.encode("cp1252")[0]) for sign in _WINDOWS_SIGNS)
+ITEM_TYPE = T.StructType(
+    [T.StructField("num_item", T.IntegerType())]
+    + [T.StructField(name, T.StringType()) for name, _ in ITEM_TEXT_FIELDS]
+    + [T.StructField(name, T.DoubleType()) for name, *_ in ITEM_NUMBER_FIELDS + TAX_FIELDS]
+)
+INVOICE_TYPE = T.StructType(
+    [T.StructField(name, T.StringType()) for name, *_ in HEADER_FIELDS]
+    + [T.StructField("itens", T.ArrayType(ITEM_TYPE))]
+    + [T.StructField(name, T.DoubleType()) for name, _ in TOTAL_FIELDS]
+)
+VERDICT_TYPE = T.StructType(
+    [
+        T.StructField("motivo", T.StringType()),
+        T.StructField("is_valid", T.BooleanType()),
+        T.StructField("chave_acesso", T.StringType()),
+        T.StructField("qtd_itens", T.LongType()),
+        T.StructField("inf", INVOICE_TYPE),
+    ]
+)
 
+# ------------------------------------------------------------------ one file
 
-# ------------------------------------------------------------------ text
+_TAG = f"{{{NFE_NAMESPACE}}}"
+_INTEGER = re.compile(r"[+-]?[0-9]+")
+_DECLARED_ENCODING = re.compile(rb"""^\s*<\?xml[^>]*?encoding\s*=\s*["']([A-Za-z0-9._\-]+)["']""")
 
 
-def decoded_text(content: Column) -> Column:
-    """The document as text, NULL when its bytes are not valid in its encoding."""
-    latin1 = F.decode(content, "ISO-8859-1")
-    declared = F.lower(
-        F.regexp_extract(latin1, r"^(\x{EF}\x{BB}\x{BF})?\s*<\?xml[^>]*encoding\s*=\s*[\"']([^\"']+)[\"']", 2)
-    )
-    raw = content.cast("string")
-    wide = F.hex(F.substring(content, 1, 2)).isin("FEFF", "FFFE")
-    utf8 = F.regexp_replace(raw, r"^\x{FEFF}", "")
-    return (
-        F.when(wide, F.decode(content, "UTF-16"))
-        .when(declared.isin(*_LATIN1_NAMES), latin1)
-        .when(declared.isin(*_WINDOWS_NAMES), F.translate(latin1, _WINDOWS_CODES, _WINDOWS_SIGNS))
-        .when(F.is_valid_utf8(raw), utf8)
-    )
+class Document(NamedTuple):
+    """What a file holds; ``header``, ``items`` and ``totals`` are filled for valid documents only."""
 
+    reason: str | None
+    valid: bool = False
+    key: str | None = None
+    header: tuple = (None,) * len(HEADER_FIELDS)
+    items: list[tuple] | None = None
+    totals: tuple = (None,) * len(TOTAL_FIELDS)
 
-def spread_for_parsing(files: DataFrame) -> DataFrame:
-    """Spread the files over every core when they arrive in fewer partitions.
 
-    Parsing costs milliseconds per file, far more than moving its bytes, so a
-    landing table stored as a few large Parquet files is redistributed round
-    robin before ``from_xml``.  A folder read file by file already arrives
-    in many partitions and is left as it is.  Call it on the file listing
-    itself, before any join: finding the partition count of a joined plan
-    would run the join.  Jobs that only need names and paths still read no
-    bytes, since Catalyst prunes ``content`` below the repartition.
-    """
-    parallelism = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < parallelism:
-        return files.repartition(parallelism)
-    return files
-
-
-def parse_documents(files: DataFrame, content_col: str = "content") -> DataFrame:
-    """Add ``doc`` (the parsed document) and ``_text``; one ``from_xml`` per file."""
-    with_text = files.withColumn("_text", decoded_text(F.col(content_col)))
-    parsed = F.from_xml(F.col("_text"), DOCUMENT_SCHEMA, _XML_OPTIONS)
-    return with_text.select("*", F.explode(F.array(parsed)).alias("doc"))
+def parsed(content: bytes) -> ElementTree.Element | None:
+    """The root element, or None if the bytes are not well-formed in their encoding."""
+    try:
+        return ElementTree.fromstring(content)
+    except (ElementTree.ParseError, LookupError):
+        return None
+    except ValueError:
+        # The parser reads single-byte encodings, UTF-8 and UTF-16 itself; for others it needs text.
+        declared = _DECLARED_ENCODING.match(content)
+    try:
+        return ElementTree.fromstring(content.decode(declared[1].decode())) if declared else None
+    except (ElementTree.ParseError, LookupError, ValueError):
+        return None
 
 
-# ------------------------------------------------------------------ leaves
+def _texts(element: ElementTree.Element | None) -> dict[str, str | None]:
+    """Tag to stripped text of an element's children, the first of each tag; empty texts are None."""
+    found = {}
+    for child in element if element is not None else ():
+        if child.tag not in found:
+            found[child.tag] = (child.text or "").strip() or None
+    return found
 
 
-def first(arr: Column) -> Column:
-    return F.get(arr, 0)
+def number(text: str | None) -> float | None:
+    """A plain or exponent number, 'NaN' and 'Infinity' included; None for any other text."""
+    if text is None or "_" in text or not text.isascii():
+        return None
+    try:
+        return float(text)
+    except ValueError:
+        return None
 
 
-def text_of(leaf: Column) -> Column:
-    """The first occurrence's text, surrounding white space removed; empty gives NULL."""
-    return F.nullif(F.trim(first(leaf)), F.lit(""))
+def _first_variant(taxes: ElementTree.Element | None, group: str) -> ElementTree.Element | None:
+    found = taxes.find(_TAG + group) if taxes is not None else None
+    return found[0] if found is not None and len(found) else None
 
 
-def number_of(leaf: Column) -> Column:
-    """The first occurrence read as a double; NaN and infinities included, other text NULL."""
-    s = text_of(leaf)
-    low = F.lower(s)
+def _item(det: ElementTree.Element, num_item: int | None) -> tuple:
+    product = _texts(det.find(_TAG + "prod"))
+    taxes = det.find(_TAG + "imposto")
+    variants = {group: _texts(_first_variant(taxes, group)) for group in ("ICMS", "PIS", "COFINS")}
     return (
-        F.when(low.isin("nan", "+nan", "-nan"), F.lit(float("nan")))
-        .when(low.isin("inf", "+inf", "infinity", "+infinity"), F.lit(float("inf")))
-        .when(low.isin("-inf", "-infinity"), F.lit(float("-inf")))
-        .when(s.rlike(_NUMBER), s.try_cast("double"))
+        num_item,
+        *(product.get(_TAG + leaf) for _, leaf in ITEM_TEXT_FIELDS),
+        *(number(product.get(_TAG + leaf)) for _, leaf in ITEM_NUMBER_FIELDS),
+        *(number(variants[group].get(_TAG + leaf)) for _, group, leaf in TAX_FIELDS),
     )
 
 
-def first_variant(group: Column) -> Column:
-    """The first child of a tax group, whatever its tag name."""
-    return first(F.map_values(first(group)))
-
-
-# ------------------------------------------------------------------ invoice
-
-
-def _invoice_parts(doc: Column):
-    """The first infNFe in document order and the namespace in scope for it."""
-    nfe_with_inf = first(F.filter(doc["NFe"], lambda n: F.size(n["infNFe"]) > 0))
-    from_nfe = first(nfe_with_inf["infNFe"])
-    direct = first(doc["infNFe"])
-    inf = F.coalesce(direct, from_nfe)
-    default_ns = F.when(
-        direct.isNotNull(), F.coalesce(direct["_xmlns"], doc["_xmlns"])
-    ).otherwise(F.coalesce(from_nfe["_xmlns"], nfe_with_inf["_xmlns"], doc["_xmlns"]))
-    return inf, default_ns
-
-
-def _namespace_ok(text: Column, default_ns: Column) -> Column:
-    prefix = F.regexp_extract(text, r"<([A-Za-z_][\w.\-]*):infNFe[\s>/]", 1)
-    bound = F.regexp(
-        text,
-        F.concat(F.lit("xmlns:"), prefix, F.lit(r"\s*=\s*[\"']" + NFE_NAMESPACE.replace(".", r"\.") + "[\"']")),
-    )
-    return F.when(prefix != "", bound).otherwise(
-        F.coalesce(default_ns == F.lit(NFE_NAMESPACE), F.lit(False))
+def read_document(content: bytes | None) -> Document:
+    """Parse and judge one file."""
+    root = parsed(content) if content else None
+    if root is None:
+        return Document(REASON_MALFORMED)
+    invoice = next(root.iter(_TAG + "infNFe"), None)
+    if invoice is None:
+        return Document(REASON_NO_INVOICE)
+    parts = {}
+    for name, reason in (("ide", REASON_NO_IDE), ("emit", REASON_NO_EMIT), ("dest", REASON_NO_DEST)):
+        part = invoice.find(_TAG + name)
+        if part is None:
+            return Document(reason)
+        parts[name] = _texts(part)
+    totals = invoice.find(f"{_TAG}total/{_TAG}ICMSTot")
+    if totals is None:
+        return Document(REASON_NO_TOTALS)
+    dets = invoice.findall(_TAG + "det")
+    if any(det.find(_TAG + "prod") is None for det in dets):
+        return Document(REASON_DET_WITHOUT_PROD)
+    written = [(det.get("nItem") or "").strip() for det in dets]
+    if not all(_INTEGER.fullmatch(n) and -(2**31) <= int(n) < 2**31 for n in written if n):
+        return Document(REASON_BAD_ITEM_NUMBER)
+    numbers = [int(n) if n else None for n in written]
+    identifier = invoice.get("Id")
+    if not identifier:
+        reason = REASON_NO_KEY
+    else:
+        reason = REASON_REPEATED_ITEM_NUMBER if len(set(numbers)) < len(numbers) else None
+    declared = _texts(totals)
+    return Document(
+        reason, True, identifier.replace("NFe", "") if identifier else None,
+        tuple(parts[group].get(_TAG + leaf) for _, group, leaf in HEADER_FIELDS),
+        [_item(det, n) for det, n in zip(dets, numbers)],
+        tuple(number(declared.get(_TAG + leaf)) for _, leaf in TOTAL_FIELDS),
     )
 
 
-def with_invoice(parsed: DataFrame) -> DataFrame:
-    """Add ``inf`` (the first infNFe), ``is_xml`` and ``has_invoice``."""
-    inf, default_ns = _invoice_parts(F.col("doc"))
-    return parsed.withColumns(
-        {
-            "inf": inf,
-            "is_xml": F.col("_text").isNotNull() & F.col("doc._corrupt_record").isNull() & _ends_with_root(F.col("_text")),
-        }
-    ).withColumn(
-        "has_invoice",
-        F.col("is_xml") & F.col("inf").isNotNull() & _namespace_ok(F.col("_text"), default_ns),
-    )
+# ------------------------------------------------------------------ all files
 
 
-def _item_numbers(inf: Column) -> Column:
-    """Item numbers as written: NULL where the attribute is absent or empty."""
-    return F.transform(inf["det"], lambda d: F.nullif(F.trim(d["_nItem"]), F.lit("")))
+def _columns(fields: list[pa.Field], rows: list[tuple]) -> list[pa.Array]:
+    return [pa.array(values, type=field.type) for values, field in zip(zip(*rows) if rows else [()] * len(fields), fields)]
 
 
-def _ends_with_root(text: Column) -> Column:
-    """Whether nothing but comments, processing instructions and white space follows the document's only root element."""
-    name = F.regexp_extract(text, r"<([A-Za-z_][\w.\-:]*)", 1)
-    close = F.concat(F.lit("</"), name)
-    once = F.length(text) - F.length(F.replace(text, close, F.lit(""))) == F.length(close)
-    rest = F.regexp_replace(F.element_at(F.split(text, F.concat(F.lit(r"\Q"), close, F.lit(r"\E"))), -1), r"(?s)<!--.*?-->|<\?.*?\?>", "")
-    return ~text.contains(close) | (once & rest.rlike(r"^\s*>\s*$"))
+def _invoices(kind: pa.StructType, documents: list[Document]) -> pa.StructArray:
+    """The nested invoices of a batch, built column by column; NULL where a document isn't valid."""
+    items = [d.items or [] for d in documents]
+    place = kind.get_field_index("itens")
+    item = kind.field(place).type.value_type
+    rows = pa.StructArray.from_arrays(_columns(list(item), list(chain.from_iterable(items))), fields=list(item))
+    offsets = pa.array(accumulate(map(len, items), initial=0), pa.int32())
+    arrays = _columns([f for f in kind if f.name != "itens"], [(*d.header, *d.totals) for d in documents])
+    arrays.insert(place, pa.ListArray.from_arrays(offsets, rows).cast(kind.field(place).type))
+    return pa.StructArray.from_arrays(arrays, fields=list(kind), mask=pa.array([not d.valid for d in documents], pa.bool_()))
 
 
-def structure_ok(inf: Column) -> Column:
-    """ide, emit, dest and total/ICMSTot present; every det has prod; integer nItem."""
-    return (
-        (F.size(inf["ide"]) > 0)
-        & (F.size(inf["emit"]) > 0)
-        & (F.size(inf["dest"]) > 0)
-        & F.exists(F.coalesce(inf["total"], F.array()), lambda t: F.size(t["ICMSTot"]) > 0)
-        & ~F.exists(F.coalesce(inf["det"], F.array()), lambda d: F.coalesce(F.size(d["prod"]), F.lit(-1)) < 1)
-        & ~F.exists(
-            F.coalesce(_item_numbers(inf), F.array()),
-            lambda n: n.isNotNull() & (~n.rlike(_INTEGER) | n.try_cast("int").isNull()),
-        )
-    )
+def _reader(kept: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A ``mapInArrow`` function that replaces ``content`` by what the files hold and keeps the columns ``kept``."""
+    schema = to_arrow_schema(VERDICT_TYPE)
 
+    def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            documents = [read_document(content.as_py()) for content in batch.column("content")]
+            flat = {
+                "motivo": [d.reason for d in documents],
+                "is_valid": [d.valid for d in documents],
+                "chave_acesso": [d.key for d in documents],
+                "qtd_itens": [len(d.items or []) for d in documents],
+            }
+            read = [pa.array(values, type=schema.field(name).type) for name, values in flat.items()]
+            invoices = _invoices(schema.field("inf").type, documents)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), *read, invoices], names=[*kept, *schema.names])
 
-def quarantine_reason(inf: Column, is_xml: Column, has_invoice: Column) -> Column:
-    """Why a file is set aside, or NULL when it loads."""
-    numbers = F.coalesce(_item_numbers(inf), F.array().cast("array<string>"))
-    present = F.filter(numbers, lambda n: n.isNotNull())
-    absent = F.size(numbers) - F.size(present)
-    has_ids = F.coalesce(F.size(inf["ide"]) > 0, F.lit(False))
-    return (
-        F.when(~is_xml, REASON_MALFORMED)
-        .when(~has_invoice, REASON_NO_INVOICE)
-        .when(~has_ids, REASON_NO_IDE)
-        .when(~F.coalesce(F.size(inf["emit"]) > 0, F.lit(False)), REASON_NO_EMIT)
-        .when(~F.coalesce(F.size(inf["dest"]) > 0, F.lit(False)), REASON_NO_DEST)
-        .when(
-            ~F.exists(F.coalesce(inf["total"], F.array()), lambda t: F.size(t["ICMSTot"]) > 0),
-            REASON_NO_TOTALS,
-        )
-        .when(~structure_ok(inf), F.when(
-            F.exists(F.coalesce(inf["det"], F.array()), lambda d: F.coalesce(F.size(d["prod"]), F.lit(-1)) < 1),
-            REASON_DET_WITHOUT_PROD,
-        ).otherwise(REASON_BAD_ITEM_NUMBER))
-        .when(F.nullif(inf["_Id"], F.lit("")).isNull(), REASON_NO_KEY)
-        .when(
-            (absent > 1) | (F.size(F.array_distinct(F.transform(present, lambda n: n.try_cast("int")))) < F.size(present)),
-            REASON_REPEATED_ITEM_NUMBER,
-        )
-    )
-
+    return over
 
-def access_key(inf: Column) -> Column:
-    """The Id attribute with every 'NFe' removed; NULL if absent or empty."""
-    return F.replace(F.nullif(inf["_Id"], F.lit("")), F.lit("NFe"), F.lit(""))
-
-
-def assessed_documents(files: DataFrame, content_col: str = "content") -> DataFrame:
-    """Every file with its parsed invoice, key, item count, status and reason."""
-    shaped = with_invoice(parse_documents(files, content_col))
-    reason = quarantine_reason(F.col("inf"), F.col("is_xml"), F.col("has_invoice"))
-    return shaped.withColumns(
-        {
-            "motivo": reason,
-            "chave_acesso": access_key(F.col("inf")),
-            "qtd_itens": F.coalesce(F.size(F.col("inf.det")), F.lit(0)).cast("long"),
-        }
-    ).withColumns(
-        {
-            "status": F.when(F.col("motivo").isNull(), F.lit("sucesso")).otherwise(F.lit("erro")),
-            "is_valid": F.col("has_invoice") & F.coalesce(structure_ok(F.col("inf")), F.lit(False)),
-        }
-    )
 
+def spread_for_parsing(files: DataFrame) -> DataFrame:
+    """Spread the files over every core when they arrive in fewer partitions.
 
-# ------------------------------------------------------------------ flat rows
+    Parsing costs far more than moving a file's bytes, so a landing table
+    stored as a few large Parquet files is redistributed round robin first.  A
+    folder read file by file already arrives in many partitions and is left as
+    it is.  Call it on the file listing itself, before any join: finding the
+    partition count of a joined plan would run the join.  Jobs that only need
+    names and paths still read no bytes, since Catalyst prunes ``content``
+    below the repartition.
+    """
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        return files.repartition(parallelism)
+    return files
 
-HEADER_FIELDS = (
-    ("numero_nf", "ide", "nNF"),
-    ("serie", "ide", "serie"),
-    ("data_emissao", "ide", "dhEmi"),
-    ("natureza_operacao", "ide", "natOp"),
-    ("tipo_nf", "ide", "tpNF"),
-    ("ambiente", "ide", "tpAmb"),
-    ("emit_cnpj", "emit", "CNPJ"),
-    ("emit_nome", "emit", "xNome"),
-    ("emit_ie", "emit", "IE"),
-    ("dest_cnpj", "dest", "CNPJ"),
-    ("dest_nome", "dest", "xNome"),
-    ("dest_ie", "dest", "IE"),
-)
 
+def assessed_documents(files: DataFrame) -> DataFrame:
+    """Every file with its parsed invoice ``inf``, key, item count, status and reason.
 
-def header_columns(inf: Column) -> list[Column]:
-    cols = [access_key(inf).alias("chave_acesso")]
-    for name, group, leaf in HEADER_FIELDS:
-        cols.append(text_of(first(inf[group])[leaf]).alias(name))
-    return cols
+    Keeps the columns of ``files`` except ``content``.  ``inf`` is NULL unless
+    ``is_valid``, which holds for an invoice that can be read, even if its key is
+    missing or its item numbers repeat.
+    """
+    kept = [f for f in files.schema.fields if f.name != "content"]
+    read = files.mapInArrow(_reader([f.name for f in kept]), T.StructType(kept + VERDICT_TYPE.fields))
+    return read.withColumn("status", F.when(F.col("motivo").isNull(), F.lit("sucesso")).otherwise(F.lit("erro")))
 
 
 def invoice_headers(docs: DataFrame) -> DataFrame:
     """One header row per document: key, numbering, dates, parties and source file."""
-    return docs.select(*header_columns(F.col("inf")), F.col("arquivo").alias("arquivo_origem"))
-
-
-ITEM_TEXT_FIELDS = (
-    ("codigo_produto", "cProd"),
-    ("descricao_produto", "xProd"),
-    ("ncm", "NCM"),
-    ("cfop", "CFOP"),
-    ("unidade", "uCom"),
-)
-ITEM_NUMBER_FIELDS = (("quantidade", "qCom"), ("valor_unitario", "vUnCom"), ("valor_produto", "vProd"))
-TAX_FIELDS = (
-    ("icms_bc", "ICMS", "vBC"),
-    ("icms_aliquota", "ICMS", "pICMS"),
-    ("icms_valor_declarado", "ICMS", "vICMS"),
-    ("pis_aliquota", "PIS", "pPIS"),
-    ("pis_valor_declarado", "PIS", "vPIS"),
-    ("cofins_aliquota", "COFINS", "pCOFINS"),
-    ("cofins_valor_declarado", "COFINS", "vCOFINS"),
-)
-
-
-def item_columns(det: Column) -> list[Column]:
-    prod = first(det["prod"])
-    imposto = first(det["imposto"])
-    cols = [F.nullif(F.trim(det["_nItem"]), F.lit("")).try_cast("int").alias("num_item")]
-    cols += [text_of(prod[leaf]).alias(name) for name, leaf in ITEM_TEXT_FIELDS]
-    cols += [number_of(prod[leaf]).alias(name) for name, leaf in ITEM_NUMBER_FIELDS]
-    for name, group, leaf in TAX_FIELDS:
-        cols.append(number_of(first_variant(imposto[group])[leaf]).alias(name))
-    return cols
+    return docs.select("chave_acesso", *(f"inf.{name}" for name, *_ in HEADER_FIELDS), F.col("arquivo").alias("arquivo_origem"))
 
 
 def invoice_items(docs: DataFrame) -> DataFrame:
-    """One row per det of each document, carrying the file name and the invoice key."""
-    exploded = docs.select(
-        "arquivo",
-        access_key(F.col("inf")).alias("chave_acesso"),
-        F.explode(F.col("inf.det")).alias("det"),
-    )
-    return exploded.select("arquivo", "chave_acesso", *item_columns(F.col("det")))
-
-
-TOTAL_FIELDS = (
-    ("vbc_total", "vBC"),
-    ("icms_total", "vICMS"),
-    ("pis_total", "vPIS"),
-    ("cofins_total", "vCOFINS"),
-    ("vprod_total", "vProd"),
-    ("vnf_total", "vNF"),
-)
+    """One row per item of each document, carrying the file name and the invoice key."""
+    return docs.select("arquivo", "chave_acesso", F.inline("inf.itens"))
 
 
 def invoice_totals(docs: DataFrame) -> DataFrame:
     """The six declared totals of each document, as declared."""
-    group = first(F.filter(F.col("inf.total"), lambda t: F.size(t["ICMSTot"]) > 0))
-    tot = first(group["ICMSTot"])
-    return docs.select(
-        "arquivo",
-        access_key(F.col("inf")).alias("chave_acesso"),
-        *[number_of(tot[leaf]).alias(name) for name, leaf in TOTAL_FIELDS],
-    )
+    return docs.select("arquivo", "chave_acesso", *(f"inf.{name}" for name, _ in TOTAL_FIELDS))

@@ -27,11 +27,11 @@ def shredded(request, spark):
     assessed = documents.assessed_documents(files).cache()
     raw = {r.arquivo: bytes(r.content) for r in files.select("arquivo", "content").collect()}
     expected = {name: xml_brute_force.read(content) for name, content in raw.items()}
-    return assessed, expected
+    return assessed, expected, raw
 
 
 def test_status_per_file(shredded):
-    assessed, expected = shredded
+    assessed, expected, _ = shredded
     got = {r.arquivo: (r.status, r.chave_acesso if r.status == "sucesso" else None)
            for r in assessed.select("arquivo", "status", "chave_acesso").collect()}
     want = {k: (v[0], v[1]) for k, v in expected.items()}
@@ -39,7 +39,7 @@ def test_status_per_file(shredded):
 
 
 def test_headers_items_totals(shredded):
-    assessed, expected = shredded
+    assessed, expected, _ = shredded
     ok = assessed.filter(F.col("status") == "sucesso")
     heads = {r.arquivo_origem: tuple(r)[:-1] for r in documents.invoice_headers(ok).collect()}
     want_heads = {k: v[2] for k, v in expected.items() if v[0] == "sucesso"}
@@ -58,8 +58,7 @@ def test_headers_items_totals(shredded):
 
 
 def test_valid_documents(spark, shredded):
-    assessed, _ = shredded
-    contents = {r.arquivo: bytes(r.content) for r in assessed.select("arquivo", "content").collect()}
+    assessed, _, contents = shredded
     want = {}
     for name, content in contents.items():
         kept, chave, count = xml_brute_force.is_valid(content)
@@ -71,7 +70,7 @@ def test_valid_documents(spark, shredded):
 
 
 def test_every_rejection_has_a_reason(shredded):
-    assessed, _ = shredded
+    assessed, _, _ = shredded
     bad = assessed.filter(
         ((F.col("status") == "erro") & F.col("motivo").isNull())
         | ((F.col("status") == "sucesso") & F.col("motivo").isNotNull())
@@ -82,4 +81,4 @@ def test_every_rejection_has_a_reason(shredded):
 def test_one_parse_per_file(spark, sf0001):
     files = landing.invoice_files(tables.landing(spark, sf0001), FOLDER)
     plan = documents.invoice_items(documents.assessed_documents(files))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("from_xml(") == 1
+    assert plan.count("MapInArrow") == 1
