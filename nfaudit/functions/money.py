@@ -45,27 +45,39 @@ def is_finite(c: Column | str) -> Column:
     return ~F.isnan(col) & (F.abs(col) != F.lit(_INF))
 
 
-def exact_sum(c: Column | str, decimal_type: str = EXACT_SUM_TYPE) -> Column:
-    """Sum of doubles computed exactly in decimal, returned as a double.
+def sum_parts(c: Column | str, name: str) -> list[Column]:
+    """A sum in two columns that can be added up further without losing a cent.
 
-    NULLs are skipped and an all-NULL group gives NULL.  A group holding NaN,
-    an infinity or an amount too large for the exact type falls back to the
-    plain double sum, which carries such values through as any double sum
-    would, instead of failing the job on a decimal overflow.
+    ``<name>_exact`` sums in decimal; ``<name>_other`` is the plain double sum of
+    the amounts that don't fit it: NaN, the infinities and those from 10^18 on.
     """
     col = _as_column(c).cast("double")
-    exact_ok = is_finite(col) & (F.abs(col) < F.lit(_EXACT_LIMIT))
-    finite = F.when(exact_ok, col)
-    has_non_finite = F.max(F.when(col.isNotNull() & ~exact_ok, F.lit(1)))
-    return F.when(has_non_finite.isNotNull(), F.sum(col)).otherwise(
-        F.sum(finite.cast(decimal_type)).cast("double")
-    )
+    fits = is_finite(col) & (F.abs(col) < F.lit(_EXACT_LIMIT))
+    return [
+        F.sum(F.when(fits, col).cast(EXACT_SUM_TYPE)).alias(f"{name}_exact"),
+        F.sum(F.when(~fits, col)).alias(f"{name}_other"),
+    ]
 
 
-def exact_mean(c: Column | str) -> Column:
-    """Mean of the non-NULL values: exact sum divided by their count."""
-    col = _as_column(c).cast("double")
-    return exact_sum(col) / F.count(col)
+def joined_parts(exact: Column, other: Column) -> Column:
+    """The double that the two parts of a sum stand for; NULL if nothing was summed."""
+    exact = exact.cast("double")
+    return F.coalesce(exact + other, exact, other)
+
+
+def sum_of_parts(name: str) -> Column:
+    """The sum over rows that hold the parts of ``sum_parts``."""
+    return joined_parts(F.sum(f"{name}_exact"), F.sum(f"{name}_other"))
+
+
+def exact_sum(c: Column | str) -> Column:
+    """Sum of doubles computed exactly in decimal, returned as a double.
+
+    NULLs are skipped and an all-NULL group gives NULL.  NaN, infinities and
+    amounts from 10^18 on are added as doubles to the exact sum of the others,
+    so they carry through as in any double sum instead of failing the job.
+    """
+    return joined_parts(*sum_parts(c, "sum"))
 
 
 def safe_ratio(numerator: Column, denominator: Column) -> Column:

@@ -30,6 +30,9 @@ ALERT_COLUMNS = (
     "flag_cofins_inconsistente", "cofins_divergencia", "atualizado_em",
 )
 
+# What an alert is before it gets its number and its stamp.
+GRADED_COLUMNS = tuple(c for c in ALERT_COLUMNS if c not in ("prioridade", "atualizado_em"))
+
 # Quantiles of the total divergence reported for planning the numbering ranges.
 DIVERGENCE_QUANTILES = (0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 0.99, 1.0)
 
@@ -104,10 +107,14 @@ def alert_queue(
     ordered: bool = True,
 ) -> DataFrame:
     """The alert mart, delivered by severity then total divergence descending."""
+    out = numbered_queue(graded_alerts(audited), run_ts)
+    return in_queue_order(out) if ordered else out
+
+
+def numbered_queue(graded: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """The alert mart from graded alerts, in no particular order."""
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
-    numbered = number_alerts(graded_alerts(audited))
-    out = numbered.withColumn("atualizado_em", F.lit(run_ts).cast("timestamp"))
-    return (in_queue_order(out) if ordered else out).select(*ALERT_COLUMNS)
+    return number_alerts(graded).withColumn("atualizado_em", F.lit(run_ts).cast("timestamp")).select(*ALERT_COLUMNS)
 
 
 def in_queue_order(alerts: DataFrame) -> DataFrame:

@@ -70,14 +70,13 @@ def ledger_upsert(ledger: DataFrame) -> DataFrame:
 
 
 def outcome_rows(outcomes: DataFrame, run_ts=None) -> DataFrame:
-    """Log rows for one run: every file that was tried (skipped files are not), with key and arrival of those loaded."""
+    """Log rows for one run: every file that was tried (skipped files are not), with the key of those loaded."""
     return outcomes.filter(F.col("status") != STATUS_SKIPPED).select(
         "arquivo",
         "status",
         F.col("motivo").alias("detalhes"),
         _ts(run_ts).alias("processado_em"),
         "chave_acesso",
-        "modification_time",
     )
 
 
@@ -187,16 +186,18 @@ def winning_versions(outcomes: DataFrame, win_by: str = WIN_BY_NAME) -> DataFram
 
 
 def without_outdated(winners: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Winners but for those that arrived before a version of the same key in ``loaded``; ties go to the greater file name."""
-    later = loaded.groupBy("chave_acesso").agg(F.max(F.struct("modification_time", "arquivo")).alias("_stored"))
-    joined = winners.join(later, "chave_acesso", "left")
+    """Winners but for those that arrived before the version of the same key in ``loaded``; ties go to the greater file name."""
+    stored = loaded.select("chave_acesso", F.struct("modification_time", "arquivo").alias("_stored"))
+    joined = winners.join(stored, "chave_acesso", "left")
     newest = F.col("_stored").isNull() | (F.struct("modification_time", "arquivo") >= F.col("_stored"))
     return joined.where(newest).select(*winners.columns)
 
 
-def winning_headers(winners: DataFrame, run_ts=None) -> DataFrame:
-    heads = documents.invoice_headers(winners)
-    return heads.withColumn("carregado_em", _ts(run_ts)).select(*tables.HEADER_SCHEMA.names)
+def winning_headers(winners: DataFrame, run_ts=None, run_id: str | None = None) -> DataFrame:
+    """Header rows of the winners; with ``run_id`` also their arrival ``chegada`` and the run as ``carga``."""
+    heads = documents.invoice_headers(winners, "modification_time").withColumn("carregado_em", _ts(run_ts))
+    origin = [F.col("modification_time").alias("chegada"), F.lit(run_id).alias("carga")] if run_id else []
+    return heads.select(*tables.HEADER_SCHEMA.names, *origin)
 
 
 def winning_totals(winners: DataFrame, run_ts=None) -> DataFrame:
@@ -235,11 +236,13 @@ def winning_keys(winners: DataFrame, key_limit: int = BROADCAST_NAME_LIMIT) -> D
     return F.broadcast(keys) if keys.count() <= key_limit else keys
 
 
-def upsert_headers(stored: DataFrame, winners: DataFrame, run_ts=None, keys: DataFrame | None = None) -> DataFrame:
+def upsert_headers(
+    stored: DataFrame, winners: DataFrame, run_ts=None, keys: DataFrame | None = None, run_id: str | None = None
+) -> DataFrame:
     """Stored headers with every key that has a winning version replaced by it."""
     keys = winning_keys(winners) if keys is None else keys
     keep = stored.join(keys, on="chave_acesso", how="left_anti").select(*stored.columns)
-    return keep.unionByName(winning_headers(winners, run_ts))
+    return keep.unionByName(winning_headers(winners, run_ts, run_id), allowMissingColumns=True)
 
 
 def upsert_totals(stored: DataFrame, winners: DataFrame, run_ts=None, keys: DataFrame | None = None) -> DataFrame:

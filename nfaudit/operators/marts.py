@@ -11,17 +11,18 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nfaudit.functions import dates, labels
 from nfaudit.functions.money import (
-    EXACT_SUM_TYPE,
-    exact_mean,
     exact_sum,
+    joined_parts,
     r1,
     r2,
     safe_ratio,
+    sum_of_parts,
+    sum_parts,
     sum_true,
 )
 from nfaudit.operators.audit import HEADER_CONTEXT, TAXES, production_only, test_environment
@@ -117,17 +118,41 @@ def invoice_summary(
 # ---------------------------------------------------------------- shared sums
 
 
+# Invoice amounts that the marts add up, by the names their sums have before rounding.
+INVOICE_SUMS = {
+    "_s_goods": "total_produtos", "_s_icms": "icms_declarado", "_s_icms_calc": "icms_calculado",
+    "_s_pis": "pis_declarado", "_s_cofins": "cofins_declarado",
+}
+ITEM_SUMS = {"_s_value": "valor_produto", "_s_icms": "icms_valor_declarado", "_s_rate": "icms_aliquota"}
+
+
 def _invoice_group_sums():
     """Exact sums over a group of invoice-summary rows, before rounding."""
-    return [
-        F.count(F.lit(1)).alias("qtd_notas"),
-        exact_sum("total_produtos").alias("_s_goods"),
-        exact_sum("icms_declarado").alias("_s_icms"),
-        exact_sum("icms_calculado").alias("_s_icms_calc"),
-        exact_sum("pis_declarado").alias("_s_pis"),
-        exact_sum("cofins_declarado").alias("_s_cofins"),
-        sum_true("nota_tem_inconsistencia").alias("_flagged"),
-    ]
+    sums = [exact_sum(column).alias(name) for name, column in INVOICE_SUMS.items()]
+    return [F.count(F.lit(1)).alias("qtd_notas"), *sums, sum_true("nota_tem_inconsistencia").alias("_flagged")]
+
+
+def _merged(names, counts) -> list[Column]:
+    """The sums of a group of subtotal rows, under the names that direct sums have."""
+    return [*(F.sum(c).alias(c) for c in counts), *(sum_of_parts(n).alias(n) for n in names)]
+
+
+def invoice_subtotals(summary: DataFrame, *by: str) -> DataFrame:
+    """Production invoices added up per issue month, issuer id and name, ready to be added up further."""
+    return with_month(_select_invoices(summary, True)).groupBy(*by, "ano_mes", "emit_cnpj", "emit_nome").agg(
+        F.count(F.lit(1)).alias("qtd_notas"), F.sum("qtd_itens").alias("qtd_itens_total"), sum_true("nota_tem_inconsistencia").alias("_flagged"),
+        *(part for name, column in INVOICE_SUMS.items() for part in sum_parts(column, name)),
+    )
+
+
+def cfop_subtotals(audited: DataFrame, *by: str) -> DataFrame:
+    """Production items added up per operation code; an invoice must not have items under two values of ``by``."""
+    return production_only(audited).groupBy(*by, "cfop", "cfop_categoria", "cfop_descricao").agg(
+        F.count_distinct("chave_acesso").alias("qtd_notas"), F.count(F.lit(1)).alias("qtd_itens"),
+        F.count("valor_produto").alias("_n_value"), F.count("icms_aliquota").alias("_n_rate"),
+        sum_true("flag_item_inconsistente").alias("itens_inconsistentes"),
+        *(part for name, column in ITEM_SUMS.items() for part in sum_parts(column, name)),
+    )
 
 
 def _burden():
@@ -150,11 +175,7 @@ def _select_invoices(summary: DataFrame, production: bool) -> DataFrame:
 # ---------------------------------------------------------------- suppliers
 
 
-def supplier_totals(summary: DataFrame, production: bool = True) -> DataFrame:
-    """Per issuer id and name: counts, rounded tax sums and the burden; no rank yet."""
-    grouped = _select_invoices(summary, production).groupBy("emit_cnpj", "emit_nome").agg(
-        *_invoice_group_sums(), F.sum("qtd_itens").alias("qtd_itens_total")
-    )
+def _supplier_figures(grouped: DataFrame) -> DataFrame:
     cols = {
         "total_mercadorias": r2(F.col("_s_goods")),
         "icms_total_declarado": r2(F.col("_s_icms")),
@@ -167,17 +188,35 @@ def supplier_totals(summary: DataFrame, production: bool = True) -> DataFrame:
     return grouped.withColumns(cols)
 
 
+def supplier_totals(summary: DataFrame, production: bool = True) -> DataFrame:
+    """Per issuer id and name: counts, rounded tax sums and the burden; no rank yet."""
+    return _supplier_figures(
+        _select_invoices(summary, production).groupBy("emit_cnpj", "emit_nome").agg(
+            *_invoice_group_sums(), F.sum("qtd_itens").alias("qtd_itens_total")
+        )
+    )
+
+
+def _ranked_suppliers(totals: DataFrame, run_ts: _dt.datetime | None) -> DataFrame:
+    ranked = number_descending(
+        totals, "total_mercadorias", ["emit_cnpj", "emit_nome"], "ranking_volume"
+    )
+    return ranked.withColumn("atualizado_em", _now(run_ts)).select(*SUPPLIER_COLUMNS)
+
+
 def supplier_tax_summary(
     summary: DataFrame,
     production: bool = True,
     run_ts: _dt.datetime | None = None,
 ) -> DataFrame:
     """The supplier mart, ranked by goods value (largest first, NULLs last)."""
-    totals = supplier_totals(summary, production)
-    ranked = number_descending(
-        totals, "total_mercadorias", ["emit_cnpj", "emit_nome"], "ranking_volume"
-    )
-    return ranked.withColumn("atualizado_em", _now(run_ts)).select(*SUPPLIER_COLUMNS)
+    return _ranked_suppliers(supplier_totals(summary, production), run_ts)
+
+
+def suppliers_of_subtotals(subtotals: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """The supplier mart from ``invoice_subtotals``."""
+    merged = _merged(INVOICE_SUMS, ("qtd_notas", "qtd_itens_total", "_flagged"))
+    return _ranked_suppliers(_supplier_figures(subtotals.groupBy("emit_cnpj", "emit_nome").agg(*merged)), run_ts)
 
 
 def top_suppliers(suppliers: DataFrame, k: int = 3) -> DataFrame:
@@ -200,14 +239,7 @@ def with_month(summary: DataFrame, reading: str = "wall_clock") -> DataFrame:
     return summary.withColumn("ano_mes", MONTH_READINGS[reading](F.col("data_emissao")))
 
 
-def monthly_trend(
-    summary: DataFrame, production: bool = True, month_reading: str = "wall_clock"
-) -> DataFrame:
-    """The monthly mart: one row per issue month present; empty months get no row."""
-    rows = with_month(_select_invoices(summary, production), month_reading)
-    grouped = rows.groupBy("ano_mes").agg(
-        *_invoice_group_sums(), F.count_distinct("emit_cnpj").alias("qtd_fornecedores_ativos")
-    )
+def _monthly_figures(grouped: DataFrame) -> DataFrame:
     cols = {
         "total_mercadorias": r2(F.col("_s_goods")),
         "icms_total": r2(F.col("_s_icms")),
@@ -219,6 +251,22 @@ def monthly_trend(
     return grouped.withColumns(cols).select(*MONTHLY_COLUMNS)
 
 
+def monthly_trend(
+    summary: DataFrame, production: bool = True, month_reading: str = "wall_clock"
+) -> DataFrame:
+    """The monthly mart: one row per issue month present; empty months get no row."""
+    rows = with_month(_select_invoices(summary, production), month_reading)
+    return _monthly_figures(
+        rows.groupBy("ano_mes").agg(*_invoice_group_sums(), F.count_distinct("emit_cnpj").alias("qtd_fornecedores_ativos"))
+    )
+
+
+def months_of_subtotals(subtotals: DataFrame) -> DataFrame:
+    """The monthly mart from ``invoice_subtotals``."""
+    active = F.count_distinct("emit_cnpj").alias("qtd_fornecedores_ativos")
+    return _monthly_figures(subtotals.groupBy("ano_mes").agg(*_merged(INVOICE_SUMS, ("qtd_notas", "_flagged")), active))
+
+
 def supplier_month_summary(summary: DataFrame, month_reading: str = "wall_clock") -> DataFrame:
     """Per issuer id and issue month: invoices, goods, burden and flagged invoices."""
     rows = with_month(production_only(summary, "nota_homologacao"), month_reading)
@@ -237,28 +285,28 @@ def supplier_month_summary(summary: DataFrame, month_reading: str = "wall_clock"
 
 
 def cfop_profile(audited: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
-    """The operation-code mart over production items.
+    """The operation-code mart over production items."""
+    return cfops_of_subtotals(cfop_subtotals(audited), run_ts)
+
+
+def cfops_of_subtotals(subtotals: DataFrame, run_ts: _dt.datetime | None = None) -> DataFrame:
+    """The operation-code mart from ``cfop_subtotals``.
 
     The share of total value uses a window over the aggregated rows, one per
-    distinct code, a set bounded by the four-digit code space.
+    distinct code, a set bounded by the four-digit code space.  An amount that
+    isn't finite counts in the total like any other.
     """
-    rows = production_only(audited)
-    grouped = rows.groupBy("cfop", "cfop_categoria", "cfop_descricao").agg(
-        F.count_distinct("chave_acesso").alias("qtd_notas"),
-        F.count(F.lit(1)).alias("qtd_itens"),
-        exact_sum("valor_produto").alias("_s_value"),
-        exact_mean("valor_produto").alias("_mean_value"),
-        exact_sum("icms_valor_declarado").alias("_s_icms"),
-        exact_mean("icms_aliquota").alias("_mean_rate"),
-        sum_true("flag_item_inconsistente").alias("itens_inconsistentes"),
-    )
-    grand = F.sum(F.col("_s_value").try_cast(EXACT_SUM_TYPE)).over(Window.partitionBy()).cast("double")
+    counts = ("qtd_notas", "qtd_itens", "_n_value", "_n_rate", "itens_inconsistentes")
+    value_parts = [F.sum(f"_s_value_{part}").alias(f"_value_{part}") for part in ("exact", "other")]
+    grouped = subtotals.groupBy("cfop", "cfop_categoria", "cfop_descricao").agg(*_merged(ITEM_SUMS, counts), *value_parts)
+    everything = Window.partitionBy()
+    grand = joined_parts(*(F.sum(f"_value_{part}").over(everything) for part in ("exact", "other")))
     return grouped.withColumns(
         {
             "valor_total": r2(F.col("_s_value")),
-            "valor_medio_item": r2(F.col("_mean_value")),
+            "valor_medio_item": r2(F.col("_s_value") / F.col("_n_value")),
             "icms_total": r2(F.col("_s_icms")),
-            "aliquota_icms_media": r2(F.col("_mean_rate")),
+            "aliquota_icms_media": r2(F.col("_s_rate") / F.col("_n_rate")),
             "pct_volume_total": r2(safe_ratio(F.col("_s_value") * 100, grand)),
             "atualizado_em": _now(run_ts),
         }

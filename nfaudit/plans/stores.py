@@ -1,16 +1,15 @@
-"""Where the stores live between runs.
+"""Where the stores and the file log live between runs.
 
-A store root holds the header, item and totals stores as Parquet tables
-partitioned by ``mes_chave``, the year and month (yyMM) written inside the
-access key at positions 3 to 6.  Every version of an invoice carries the
-same key, so all its rows sit in one partition, and a load rewrites only
-the months its keys fall in: Spark's dynamic partition overwrite replaces
-those partitions and leaves every other month untouched.  The file log is
-appended per run under ``arquivos_processados/run=<run>``, with the key and
-arrival time of each loaded file.
+A store root holds the header, item and totals stores as Parquet tables divided
+by the month inside the access key (``sinks.monthly``), so a load rewrites only
+the months its keys fall in.  Before the first load the stores come from a seed
+folder (``<name>.parquet`` files), or are empty; the first load writes them whole.
 
-Before the first load the stores come from a seed folder (``<name>.parquet``
-files), or are empty; the first load writes them whole.
+The file log gets one folder per run.  After ``RUNS_PER_GENERATION`` runs a new
+generation begins: the latest outcome of every file so far is written to
+``SITUATION``, and later loads read that and the runs of their own generation.
+So a load costs the same after a thousand runs as after one.  The log itself
+keeps every attempt.
 
 Order of writes: stores, then the file log.  A run that dies half way
 leaves its files pending, so the next run loads them again; replacing a key
@@ -22,158 +21,169 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nfaudit import storage
+from nfaudit.operators import ingest
+from nfaudit.sinks import monthly
 from nfaudit.sources import tables
 
 STORE_TABLES = (tables.HEADERS, tables.ITEMS, tables.TOTALS)
-KEY_MONTH = "mes_chave"
 INITIALIZED = "_STORES_WRITTEN"
-# One empty file for each run whose rows the marts hold.
+#: The latest outcome per file at the start of each generation of the log.
+SITUATION = "situacao_arquivos"
+#: One empty file for each run whose rows the marts hold.
 REFRESHED = "_MARTS_REFRESHED"
+RUNS_PER_GENERATION = 48
+
+_GENERATION, _RUN = "geracao=", "run="
+#: When the stored version of an invoice arrived, and the run that loaded it.
+_ORIGIN = [T.StructField("chegada", T.TimestampType()), T.StructField("carga", T.StringType())]
+_LOG_SCHEMA = T.StructType([*tables.LEDGER_SCHEMA.fields, T.StructField("chave_acesso", T.StringType()), T.StructField("run", T.StringType())])
 
 
 def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def key_month(chave: Column) -> Column:
-    """The partition of a key: its yyMM digits, or '_' for a key too short to have them."""
-    digits = F.regexp_replace(F.substring(chave, 3, 4), r"[^0-9A-Za-z]", "_")
-    return F.coalesce(F.nullif(digits, F.lit("")), F.lit("_"))
+# ------------------------------------------------------------------ stores
 
 
 def _stored_schema(name: str) -> T.StructType:
-    return T.StructType(tables.SCHEMAS[name].fields + [T.StructField(KEY_MONTH, T.StringType())])
+    return T.StructType(tables.SCHEMAS[name].fields + (_ORIGIN if name == tables.HEADERS else []))
 
 
 def is_initialized(spark: SparkSession, store_root: str) -> bool:
     return storage.exists(spark, os.path.join(store_root, INITIALIZED))
 
 
-def _read_partitioned(spark: SparkSession, store_root: str, name: str) -> DataFrame:
-    raw = spark.read.schema(_stored_schema(name)).parquet(os.path.join(store_root, name))
-    # Placeholder rows (NULL key) only keep an emptied month's partition written.
-    return raw.filter(F.col("chave_acesso").isNotNull())
-
-
-def read_store(spark: SparkSession, store_root: str, seed_dir: str | None, name: str) -> DataFrame:
-    """The current version of a store: the partitioned store, else the seed, else empty."""
+def read_store(spark: SparkSession, store_root: str, seed_dir: str | None, name: str, months: list[str] | None = None) -> DataFrame:
+    """The current version of a store: the written one (or some of its months), else the seed, else empty."""
     if is_initialized(spark, store_root):
-        return _read_partitioned(spark, store_root, name).select(*tables.SCHEMAS[name].names)
+        return monthly.read(spark, os.path.join(store_root, name), _stored_schema(name), months).select(*tables.SCHEMAS[name].names)
     if seed_dir is not None:
         return tables.read_or_empty(spark, seed_dir, name)
     return tables.empty_table(spark, name)
 
 
 def read_months(spark: SparkSession, store_root: str, name: str, months: list[str]) -> DataFrame:
-    """The rows of the given key months only; partition pruning skips the rest."""
-    rows = _read_partitioned(spark, store_root, name).filter(F.col(KEY_MONTH).isin(*months))
-    return rows.select(*tables.SCHEMAS[name].names)
+    """The rows of the given key months as they are stored, for rewriting them."""
+    return monthly.read(spark, os.path.join(store_root, name), _stored_schema(name), months).drop(monthly.KEY_MONTH)
 
 
-def _appended(spark: SparkSession, store_root: str) -> DataFrame | None:
-    """Every run's log rows with the run's name, or None before the first run."""
-    folder = os.path.join(store_root, tables.LEDGER)
-    if not storage.exists(spark, folder):
-        return None
-    versions = [T.StructField("chave_acesso", T.StringType()), T.StructField("modification_time", T.TimestampType())]
-    schema = T.StructType([*tables.LEDGER_SCHEMA.fields, *versions, T.StructField("run", T.StringType())])
-    return spark.read.schema(schema).parquet(folder)
+def loaded_versions(spark: SparkSession, store_root: str, run_id: str, months: list[str]) -> DataFrame:
+    """What earlier runs of the same stream stored in these months: access key, arrival time and file name."""
+    stored = monthly.read(spark, os.path.join(store_root, tables.HEADERS), _stored_schema(tables.HEADERS), months)
+    same_stream = F.col("carga").startswith(run_id.rpartition("-")[0]) & (F.col("carga") != run_id)
+    return stored.where(same_stream).select("chave_acesso", F.col("chegada").alias("modification_time"), F.col("arquivo_origem").alias("arquivo"))
 
 
-def loaded_versions(spark: SparkSession, store_root: str, run_id: str) -> DataFrame:
-    """What earlier runs of the same stream loaded: access key, arrival time and file name."""
-    appended = _appended(spark, store_root)
-    if appended is None:
-        return spark.createDataFrame([], "chave_acesso string, modification_time timestamp, arquivo string")
-    same_stream = F.col("run").startswith(run_id.rpartition("-")[0]) & (F.col("run") != run_id)
-    return appended.where(same_stream & (F.col("status") == "sucesso")).select("chave_acesso", "modification_time", "arquivo")
+def touched_months(keys: DataFrame) -> list[str]:
+    """The months that access keys fall in; keys hold two digits each for year and month."""
+    months = keys.where("chave_acesso is not null").select(monthly.key_month(F.col("chave_acesso")).alias("m")).distinct()
+    return [r.m for r in months.collect()]
 
 
-def read_ledger(spark: SparkSession, store_root: str, seed_dir: str | None, repeated_run: str | None = None) -> DataFrame:
-    """The seed log plus every run's appended rows.
+def write_whole(store_root: str, name: str, rows: DataFrame) -> None:
+    monthly.write_all(os.path.join(store_root, name), monthly.with_month(rows))
 
-    A run that is repeated after a failure does not see its own rows, so it
-    loads its files again instead of taking them for loaded.
-    """
-    seed = (
-        tables.read_or_empty(spark, seed_dir, tables.LEDGER)
-        if seed_dir is not None
-        else tables.empty_table(spark, tables.LEDGER)
-    )
-    appended = _appended(spark, store_root)
-    if appended is None:
-        return seed
-    if repeated_run is not None:
-        appended = appended.where(F.col("run") != repeated_run)
-    return seed.unionByName(appended.select(*tables.LEDGER_SCHEMA.names))
 
+def overwrite_months(store_root: str, name: str, rows: DataFrame, months: list[str]) -> None:
+    monthly.replace_months(os.path.join(store_root, name), monthly.with_month(rows), months)
 
-def runs_to_refresh(spark: SparkSession, store_root: str) -> list[str]:
-    """Runs that loaded files which the marts do not hold yet: one short name per run since the last refresh."""
-    appended = _appended(spark, store_root)
-    if appended is None:
-        return []
-    runs = appended.where(F.col("status") == "sucesso").select("run").distinct().collect()
-    return [r.run for r in runs if not storage.exists(spark, os.path.join(store_root, REFRESHED, r.run))]
 
+def mark_initialized(spark: SparkSession, store_root: str) -> None:
+    storage.touch(spark, os.path.join(store_root, INITIALIZED))
 
-def mark_refreshed(spark: SparkSession, store_root: str, runs: list[str]) -> None:
-    for run in runs:
-        storage.touch(spark, os.path.join(store_root, REFRESHED, run))
 
+# ------------------------------------------------------------------ file log
 
-def touched_months(winners: DataFrame) -> list[str]:
-    """Key months a load writes to; keys hold two digits each for year and month."""
-    return [r["m"] for r in winners.select(key_month(F.col("chave_acesso")).alias("m")).distinct().collect()]
 
+def _generation(spark: SparkSession, store_root: str) -> int:
+    found = storage.names(spark, os.path.join(store_root, tables.LEDGER))
+    return max((int(n.removeprefix(_GENERATION)) for n in found if n.startswith(_GENERATION)), default=0)
 
-def _placeholders(spark: SparkSession, name: str, months: list[str]) -> DataFrame:
-    schema = _stored_schema(name)
-    return spark.createDataFrame([(None,) * (len(schema) - 1) + (m,) for m in months], schema)
 
+def _generation_folder(store_root: str, table: str, generation: int) -> str:
+    return os.path.join(store_root, table, f"{_GENERATION}{generation}")
 
-def write_whole(store_root: str, name: str, rows: DataFrame) -> None:
-    """Write a store in full, partitioned by key month."""
-    (
-        rows.withColumn(KEY_MONTH, key_month(F.col("chave_acesso")))
-        .write.mode("overwrite")
-        .partitionBy(KEY_MONTH)
-        .parquet(os.path.join(store_root, name))
-    )
 
+def _runs(spark: SparkSession, store_root: str, generation: int) -> set[str]:
+    found = storage.names(spark, _generation_folder(store_root, tables.LEDGER, generation))
+    return {n.removeprefix(_RUN) for n in found if n.startswith(_RUN)}
+
+
+def _logged(spark: SparkSession, folder: str) -> DataFrame:
+    """Log rows with the names of their runs, from a folder that may not be there yet."""
+    if not storage.names(spark, folder):
+        return spark.createDataFrame([], _LOG_SCHEMA)
+    return spark.read.schema(_LOG_SCHEMA).parquet(folder)
+
+
+def _seed_log(spark: SparkSession, seed_dir: str | None) -> DataFrame:
+    return tables.empty_table(spark, tables.LEDGER) if seed_dir is None else tables.read_or_empty(spark, seed_dir, tables.LEDGER)
 
-def overwrite_months(store_root: str, name: str, rows: DataFrame, months: list[str]) -> None:
-    """Replace exactly the given key months of a store with ``rows``.
 
-    ``rows`` is checkpointed first: its plan reads the partitions it is about
-    to replace, and the checkpoint, in the cluster's shared checkpoint folder,
-    cuts that loop.  Every listed month gets a placeholder row so a month left
-    with no rows is still rewritten (emptied) instead of kept.
+def read_ledger(spark: SparkSession, store_root: str, seed_dir: str | None) -> DataFrame:
+    """Every attempt ever logged: the seed log and the rows of all runs."""
+    return _seed_log(spark, seed_dir).unionByName(_logged(spark, os.path.join(store_root, tables.LEDGER)).select(*tables.LEDGER_SCHEMA.names))
+
+
+def recent_ledger(spark: SparkSession, store_root: str, seed_dir: str | None, repeated_run: str | None = None) -> DataFrame:
+    """Log rows that give every file's latest outcome, whatever the age of the log.
+
+    A run that is repeated after a failure does not see its own rows, so it
+    loads its files again instead of taking them for loaded.
     """
-    spark = rows.sparkSession
-    keyed = rows.withColumn(KEY_MONTH, key_month(F.col("chave_acesso")))
-    staged = storage.checkpointed(keyed.unionByName(_placeholders(spark, name, months)))
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(KEY_MONTH)
-        .parquet(os.path.join(store_root, name))
-    )
+    generation = _generation(spark, store_root)
+    before = _seed_log(spark, seed_dir)
+    if generation:
+        before = spark.read.schema(tables.LEDGER_SCHEMA).parquet(_generation_folder(store_root, SITUATION, generation))
+    rows = _logged(spark, _generation_folder(store_root, tables.LEDGER, generation))
+    if repeated_run is not None:
+        rows = rows.where(F.col("run") != repeated_run)
+    return before.unionByName(rows.select(*tables.LEDGER_SCHEMA.names))
 
 
-def mark_initialized(spark: SparkSession, store_root: str) -> None:
-    storage.touch(spark, os.path.join(store_root, INITIALIZED))
+def begin_generation_if_due(spark: SparkSession, store_root: str, seed_dir: str | None, run_id: str) -> None:
+    """Sum up the log once enough runs have gathered and the marts hold them all; a repeated run never does."""
+    generation = _generation(spark, store_root)
+    runs = _runs(spark, store_root, generation)
+    if len(runs) < RUNS_PER_GENERATION or run_id in runs or runs_to_refresh(spark, store_root):
+        return
+    latest = ingest.ledger_upsert(recent_ledger(spark, store_root, seed_dir))
+    latest.select(*tables.LEDGER_SCHEMA.names).write.mode("overwrite").parquet(_generation_folder(store_root, SITUATION, generation + 1))
+    storage.touch(spark, os.path.join(_generation_folder(store_root, tables.LEDGER, generation + 1), "_BEGUN"))
+
+
+def append_ledger(spark: SparkSession, store_root: str, run_id: str, rows: DataFrame) -> None:
+    """Append one run's log rows; a replayed run overwrites its own folder."""
+    folder = _generation_folder(store_root, tables.LEDGER, _generation(spark, store_root))
+    rows.write.mode("overwrite").parquet(os.path.join(folder, f"{_RUN}{run_id}"))
+
+
+def runs_to_refresh(spark: SparkSession, store_root: str) -> list[str]:
+    """Runs that loaded files which the marts do not hold yet."""
+    generation = _generation(spark, store_root)
+    return sorted(_runs(spark, store_root, generation) - set(storage.names(spark, _generation_folder(store_root, REFRESHED, generation))))
+
+
+def months_to_refresh(spark: SparkSession, store_root: str, runs: list[str]) -> list[str]:
+    """The months that these runs loaded invoices into."""
+    folder = _generation_folder(store_root, tables.LEDGER, _generation(spark, store_root))
+    return touched_months(_logged(spark, folder).where(F.col("run").isin(runs)))
+
+
+def mark_refreshed(spark: SparkSession, store_root: str, runs: list[str]) -> None:
+    """Note that the marts hold these runs, or that they loaded nothing."""
+    folder = _generation_folder(store_root, REFRESHED, _generation(spark, store_root))
+    for run in runs:
+        storage.touch(spark, os.path.join(folder, run))
 
 
-def append_ledger(store_root: str, run_id: str, rows: DataFrame) -> None:
-    """Append one run's log rows; a replayed run overwrites its own partition."""
-    path = os.path.join(store_root, tables.LEDGER, f"run={run_id}")
-    rows.write.mode("overwrite").parquet(path)
+# ------------------------------------------------------------------ scratch
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

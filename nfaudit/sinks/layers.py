@@ -1,19 +1,30 @@
 """Building and writing the two silver and four gold tables.
 
 Silver is written first and read back, so the four gold tables reuse the
-stored silver rows instead of recomputing the join and the tax checks.
-Every table is replaced in full and every row carries the same run stamp.
+stored silver rows instead of recomputing the join and the tax checks.  Silver
+tables are divided by the month inside the access key.  After a load only the
+months it touched are recomputed; rows of other months keep the stamp of the
+run that wrote them.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nfaudit.operators import alerts, audit, marts, quality
-from nfaudit.storage import checkpointed
+from nfaudit.sinks import monthly
+from nfaudit.storage import at_once, checkpointed, exists, touch
+
+# Kept per key month beside the tables, for the gold tables to be made from.
+INVOICE_SUBTOTALS = "subtotais_notas"
+CFOP_SUBTOTALS = "subtotais_cfop"
+GRADED_ALERTS = "alertas_avaliados"
+COMPLETE = "_TABLES_WRITTEN"
 
 
 def build_layers(
@@ -47,20 +58,62 @@ def materialize_layers(
     headers: DataFrame,
     out_dir: str,
     run_ts: _dt.datetime | None = None,
+    months: list[str] | None = None,
 ) -> tuple[DataFrame, dict]:
-    """Overwrite the six tables under ``out_dir``; return (tabela, linhas) and the stored tables."""
+    """Write the six tables under ``out_dir``; return (tabela, linhas) and the stored tables.
+
+    With ``months``, ``items`` and ``headers`` hold these key months only, and
+    the silver tables keep all others as they are.  The gold tables are always
+    complete: they are added up from subtotals per key month, which are kept
+    beside the tables, and alerts are graded once and only numbered anew.
+    """
     run_ts = run_ts or _dt.datetime.now(_dt.timezone.utc)
-    silver_items = audit.audited_items(items, headers, run_ts)
-    summary = marts.invoice_summary(audit.with_tax_checks(items), headers, run_ts)
-    stored = {}
-    for name, frame in ((quality.SILVER_ITEMS, silver_items), (quality.SILVER_SUMMARY, summary)):
-        path = os.path.join(out_dir, name)
-        frame.write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.parquet(path)
-    gold = _gold_from_silver(stored[quality.SILVER_ITEMS], stored[quality.SILVER_SUMMARY], run_ts)
-    for name in quality.GOLD_TABLES:
+    monthly_rows = {}
+
+    def keep(name: str, rows: DataFrame) -> None:
+        """Write one table's months; ``monthly_rows`` gets them back as stored."""
         path = os.path.join(out_dir, name)
-        gold[name].write.mode("overwrite").parquet(path)
-        stored[name] = spark.read.parquet(path)
-    counts = [(name, stored[name].count()) for name in quality.LAYER_TABLES]
-    return spark.createDataFrame(counts, "tabela string, linhas bigint"), stored
+        if months is None:
+            monthly.write_all(path, rows)
+        else:
+            monthly.replace_months(path, rows, months)
+        monthly_rows[name] = monthly.read(spark, path, rows.schema, months)
+
+    summarized = marts.invoice_summary(audit.with_tax_checks(items), headers, run_ts)
+    at_once(
+        spark,
+        partial(keep, quality.SILVER_ITEMS, monthly.with_month(audit.audited_items(items, headers, run_ts))),
+        partial(keep, quality.SILVER_SUMMARY, monthly.with_month(summarized)),
+    )
+    silver_items, summary = monthly_rows[quality.SILVER_ITEMS], monthly_rows[quality.SILVER_SUMMARY]
+    at_once(
+        spark,
+        partial(keep, INVOICE_SUBTOTALS, marts.invoice_subtotals(summary, monthly.KEY_MONTH)),
+        partial(keep, CFOP_SUBTOTALS, marts.cfop_subtotals(silver_items, monthly.KEY_MONTH)),
+        partial(keep, GRADED_ALERTS, alerts.graded_alerts(silver_items).select(*alerts.GRADED_COLUMNS, monthly.KEY_MONTH)),
+    )
+    whole = {
+        name: monthly.read(spark, os.path.join(out_dir, name), rows.schema).drop(monthly.KEY_MONTH)
+        for name, rows in monthly_rows.items()
+    }
+    gold = {
+        quality.GOLD_SUPPLIERS: lambda: marts.suppliers_of_subtotals(whole[INVOICE_SUBTOTALS], run_ts),
+        quality.GOLD_ALERTS: lambda: alerts.numbered_queue(whole[GRADED_ALERTS], run_ts),
+        quality.GOLD_MONTHLY: lambda: marts.months_of_subtotals(whole[INVOICE_SUBTOTALS]),
+        quality.GOLD_CFOP: lambda: marts.cfops_of_subtotals(whole[CFOP_SUBTOTALS], run_ts),
+    }
+    at_once(spark, *(partial(_write_whole, os.path.join(out_dir, name), build) for name, build in gold.items()))
+    touch(spark, os.path.join(out_dir, COMPLETE))
+    stored = {name: whole[name] for name in (quality.SILVER_ITEMS, quality.SILVER_SUMMARY)}
+    stored |= {name: spark.read.parquet(os.path.join(out_dir, name)) for name in quality.GOLD_TABLES}
+    counts = zip(quality.LAYER_TABLES, at_once(spark, *(stored[name].count for name in quality.LAYER_TABLES)))
+    return spark.createDataFrame(list(counts), "tabela string, linhas bigint"), stored
+
+
+def _write_whole(path: str, build: Callable[[], DataFrame]) -> None:
+    build().write.mode("overwrite").parquet(path)
+
+
+def is_complete(spark: SparkSession, out_dir: str) -> bool:
+    """Whether all tables were written there once, so that single months can be replaced."""
+    return exists(spark, os.path.join(out_dir, COMPLETE))

@@ -277,9 +277,9 @@ def assessed_documents(files: DataFrame) -> DataFrame:
     return read.withColumn("status", F.when(F.col("motivo").isNull(), F.lit("sucesso")).otherwise(F.lit("erro")))
 
 
-def invoice_headers(docs: DataFrame) -> DataFrame:
-    """One header row per document: key, numbering, dates, parties and source file."""
-    return docs.select("chave_acesso", *(f"inf.{name}" for name, *_ in HEADER_FIELDS), F.col("arquivo").alias("arquivo_origem"))
+def invoice_headers(docs: DataFrame, *also: str) -> DataFrame:
+    """One header row per document: key, numbering, dates, parties, source file and the columns ``also``."""
+    return docs.select("chave_acesso", *(f"inf.{name}" for name, *_ in HEADER_FIELDS), F.col("arquivo").alias("arquivo_origem"), *also)
 
 
 def invoice_items(docs: DataFrame) -> DataFrame:

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,7 +44,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(place)
 
 
+def names(spark: SparkSession, path: str) -> list[str]:
+    """What lies directly in a folder; nothing if there is no such folder."""
+    files, place = _located(spark, path)
+    return [status.getPath().getName() for status in files.listStatus(place)] if files.exists(place) else []
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Make an empty file, and its folders if need be."""
     files, place = _located(spark, path)
     files.create(place, True).close()
+
+
+def at_once(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """Run independent Spark jobs side by side, so that the last tasks of one don't leave the cluster idle."""
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        return [done.result() for done in [pool.submit(in_session(job)) for job in jobs]]
