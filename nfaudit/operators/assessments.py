@@ -12,11 +12,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nfaudit.functions import dates
-from nfaudit.functions.money import EXACT_SUM_TYPE, is_finite, round_to
+from nfaudit.functions.money import is_finite, round_to
 from nfaudit.operators.audit import TAXES, test_environment
 
-CENTS = "decimal(28,2)"
-PRICE = "decimal(28,4)"
+#: Amounts up to 10^28 and prices up to 10^30; larger ones can't be told from damaged data.
+AMOUNT = "decimal(38,10)"
+CENTS = "decimal(38,2)"
+PRICE = "decimal(34,4)"
 #: An item's price is an outlier beyond this many median deviations.
 OUTLIER_DEVIATIONS = 5
 _SPACE = " \t\n\x0b\f\r"
@@ -34,15 +36,15 @@ def icms_monthly_assessment(items: DataFrame, headers: DataFrame) -> DataFrame:
     """ICMS that each company owes per month: debits less credits and the credit carried forward.
 
     A sale is a debit of its issuer and a credit of its recipient; an entry
-    invoice is a credit of its issuer.  An amount that is missing or not finite
-    counts as 0.
+    invoice is a credit of its issuer.  An amount that is missing, not finite or
+    beyond 10^28 counts as 0.
 
     The credit left after a month is max(0, credit so far - debits + credits).
     Written out, that is the running balance less its lowest value so far (or 0),
     so two running windows over a company's months replace the recursion.
     """
     amount = F.when(is_finite("icms_valor_declarado"), F.col("icms_valor_declarado"))
-    per_invoice = items.groupBy("chave_acesso").agg(F.coalesce(F.sum(amount.cast(EXACT_SUM_TYPE)), F.lit(0)).alias("valor"))
+    per_invoice = items.groupBy("chave_acesso").agg(F.coalesce(F.sum(amount.try_cast(AMOUNT)), F.lit(0)).alias("valor"))
     invoices = per_invoice.join(
         production_headers(headers).select("chave_acesso", "tipo_nf", "emit_cnpj", "dest_cnpj", dates.wall_clock_month(F.col("data_emissao")).alias("ano_mes")),
         "chave_acesso",
@@ -97,19 +99,20 @@ def unit_price_outliers(items: DataFrame, headers: DataFrame, deviations: int =
 
     Prices are compared as decimals of four places.  An item is returned if its
     distance from the median exceeds ``deviations`` times the median distance.
-    Items without code, unit or a finite price above 0 are left out.
+    Items without code, unit or a finite price above 0 (and below 10^30) are left out.
     """
     keys = ["ncm", "unidade"]
     priced = (
         items.where(is_finite("valor_unitario") & (F.col("valor_unitario") > 0) & F.col("ncm").isNotNull() & F.col("unidade").isNotNull())
-        .select("id", "chave_acesso", "num_item", "ncm", F.upper(F.btrim("unidade", F.lit(_SPACE))).alias("unidade"), round_to("valor_unitario", 4).cast(PRICE).alias("preco"))
+        .select("id", "chave_acesso", "num_item", "ncm", F.upper(F.btrim("unidade", F.lit(_SPACE))).alias("unidade"), round_to("valor_unitario", 4).try_cast(PRICE).alias("preco"))
+        .where("preco is not null")
         .join(production_headers(headers).select("chave_acesso"), "chave_acesso")
     )
     counted = priced.groupBy(*keys, "preco").agg(F.count("*").alias("n"))
-    medians = group_medians(counted, keys, "preco").select(*keys, F.col("mediana").cast("decimal(30,5)").alias("mediano"), F.col("total").alias("qtd_itens"))
-    distance = F.abs(F.col("preco") - F.col("mediano")).cast("decimal(30,5)")
+    medians = group_medians(counted, keys, "preco").select(*keys, F.col("mediana").cast("decimal(35,5)").alias("mediano"), F.col("total").alias("qtd_itens"))
+    distance = F.abs(F.col("preco") - F.col("mediano")).cast("decimal(35,5)")
     spread = group_medians(counted.join(medians, keys).withColumn("distancia", distance), keys, "distancia")
-    judged = medians.join(spread.select(*keys, F.col("mediana").cast("decimal(30,6)").alias("desvio")), keys)
+    judged = medians.join(spread.select(*keys, F.col("mediana").cast("decimal(36,6)").alias("desvio")), keys)
     return priced.join(judged, keys).where(distance > F.col("desvio") * F.lit(deviations)).select(
         "id", "chave_acesso", "num_item", *keys, F.col("preco").cast("double").alias("preco"), F.col("mediano").cast("double").alias("preco_mediano"),
         F.col("desvio").cast("double").alias("desvio_mediano"), "qtd_itens",

@@ -26,24 +26,28 @@ def _layers(spark, tables_dir) -> dict:
     return layer_sink.build_layers(tables.items(spark, tables_dir), tables.headers(spark, tables_dir))
 
 
+def _to_check(spark, tables_dir) -> dict:
+    return layer_sink.unnumbered_tables(tables.items(spark, tables_dir), tables.headers(spark, tables_dir))
+
+
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of the ten columns of the audit tables that must be filled."""
-    return quality.check_not_null(_layers(spark, tables_dir))
+    return quality.check_not_null(_to_check(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Repeated values in the four columns that must identify a row."""
-    return quality.check_unique(_layers(spark, tables_dir))
+    return quality.check_unique(_to_check(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label values outside their allowed lists."""
-    return quality.check_accepted_values(_layers(spark, tables_dir))
+    return quality.check_accepted_values(_to_check(spark, tables_dir))
 
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All sixteen data checks and their verdicts."""
-    return quality.quality_report(_layers(spark, tables_dir))
+    return quality.quality_report(_to_check(spark, tables_dir))
 
 
 def materialize_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,7 +61,7 @@ def materialize_layers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_typed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The target database type of every column of the four marts."""
-    layers = _layers(spark, tables_dir)
+    layers = layer_sink.unnumbered_tables(tables.items(spark, tables_dir), tables.headers(spark, tables_dir), shared=lambda rows: rows)
     rows = publish.typed_columns({t: layers[t] for t in quality.GOLD_TABLES})
     return spark.createDataFrame(rows, "tabela string, coluna string, tipo string")
 

@@ -15,6 +15,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nfaudit.operators import alerts, audit, marts, quality
 from nfaudit.sinks import monthly
@@ -24,6 +25,7 @@ from nfaudit.storage import at_once, checkpointed, exists, touch
 INVOICE_SUBTOTALS = "subtotais_notas"
 CFOP_SUBTOTALS = "subtotais_cfop"
 GRADED_ALERTS = "alertas_avaliados"
+FINDINGS = "achados_verificacoes"
 COMPLETE = "_TABLES_WRITTEN"
 
 
@@ -41,6 +43,28 @@ def build_layers(
     return _gold_from_silver(silver_items, summary, run_ts)
 
 
+def unnumbered_tables(items: DataFrame, headers: DataFrame, shared: Callable[[DataFrame], DataFrame] = checkpointed) -> dict:
+    """The six tables with all columns, but alerts and suppliers numbered in no particular order.
+
+    That is all that column types and data checks need.  ``shared`` keeps the
+    rows that several tables read; without keeping them, no job runs here.
+    """
+    now = _dt.datetime.now(_dt.timezone.utc)
+    any_number, stamp = F.monotonically_increasing_id(), F.lit(now).cast("timestamp")
+    audited = audit.audited_items(items, headers, now)
+    summary = shared(marts.invoice_summary(audit.with_tax_checks(items), headers, now))
+    suppliers = marts.supplier_totals(summary).withColumns({"ranking_volume": any_number, "atualizado_em": stamp})
+    graded = alerts.graded_alerts(audited).withColumns({"prioridade": any_number, "atualizado_em": stamp})
+    return {
+        quality.SILVER_ITEMS: audited,
+        quality.SILVER_SUMMARY: summary,
+        quality.GOLD_SUPPLIERS: suppliers.select(*marts.SUPPLIER_COLUMNS),
+        quality.GOLD_ALERTS: graded.select(*alerts.ALERT_COLUMNS),
+        quality.GOLD_MONTHLY: marts.monthly_trend(summary),
+        quality.GOLD_CFOP: marts.cfop_profile(audited, now),
+    }
+
+
 def _gold_from_silver(silver_items: DataFrame, summary: DataFrame, run_ts) -> dict:
     return {
         quality.SILVER_ITEMS: silver_items,
@@ -91,6 +115,7 @@ def materialize_layers(
         partial(keep, INVOICE_SUBTOTALS, marts.invoice_subtotals(summary, monthly.KEY_MONTH)),
         partial(keep, CFOP_SUBTOTALS, marts.cfop_subtotals(silver_items, monthly.KEY_MONTH)),
         partial(keep, GRADED_ALERTS, alerts.graded_alerts(silver_items).select(*alerts.GRADED_COLUMNS, monthly.KEY_MONTH)),
+        partial(keep, FINDINGS, quality.silver_findings(monthly_rows.copy(), monthly.KEY_MONTH)),
     )
     whole = {
         name: monthly.read(spark, os.path.join(out_dir, name), rows.schema).drop(monthly.KEY_MONTH)
@@ -106,6 +131,7 @@ def materialize_layers(
     touch(spark, os.path.join(out_dir, COMPLETE))
     stored = {name: whole[name] for name in (quality.SILVER_ITEMS, quality.SILVER_SUMMARY)}
     stored |= {name: spark.read.parquet(os.path.join(out_dir, name)) for name in quality.GOLD_TABLES}
+    stored[FINDINGS] = whole[FINDINGS]
     counts = zip(quality.LAYER_TABLES, at_once(spark, *(stored[name].count for name in quality.LAYER_TABLES)))
     return spark.createDataFrame(list(counts), "tabela string, linhas bigint"), stored
 
