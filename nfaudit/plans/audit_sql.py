@@ -58,7 +58,7 @@ _NCM_CATEGORY = """CASE left(ncm, 2)
       WHEN '90' THEN 'Instrumentos de Precisão'
       ELSE 'Outros (NCM ' || left(ncm, 2) || ')' END"""
 
-_AUDITED = f"""{_CHECKED},
+AUDITED_ROWS = f"""{_CHECKED},
 audited AS (
   SELECT f.chave_acesso, f.num_item, f.codigo_produto, f.descricao_produto, f.ncm, f.cfop,
     f.unidade, f.quantidade, f.valor_unitario, f.valor_produto,
@@ -80,7 +80,7 @@ def _xsum(col: str) -> str:
     return f"CAST(sum(CAST({col} AS DECIMAL(18,6))) AS DOUBLE)"
 
 
-_SUMMARY = f"""{_AUDITED},
+SUMMARY_ROWS = f"""{AUDITED_ROWS},
 summary AS (
   SELECT chave_acesso, emit_cnpj, emit_nome, dest_cnpj, dest_nome, data_emissao,
     count(*) AS qtd_itens,
@@ -105,7 +105,7 @@ summary AS (
   GROUP BY chave_acesso, emit_cnpj, emit_nome, dest_cnpj, dest_nome, data_emissao
 )"""
 
-_WALL_MONTH = """CASE WHEN regexp_matches(data_emissao, '^\\d{4}-\\d{2}-\\d{2}')
+WALL_MONTH = """CASE WHEN regexp_matches(data_emissao, '^\\d{4}-\\d{2}-\\d{2}')
       THEN strftime(TRY_CAST(left(data_emissao, 10) AS DATE), '%Y-%m') END"""
 
 
@@ -120,7 +120,7 @@ def _group_sums() -> str:
 
 
 def _supplier_sql(where: str) -> str:
-    return f"""WITH {_SUMMARY},
+    return f"""WITH {SUMMARY_ROWS},
 grouped AS (
   SELECT emit_cnpj, emit_nome, {_group_sums()},
     CAST(sum(qtd_itens) AS BIGINT) AS qtd_itens_total
@@ -145,7 +145,7 @@ FROM grouped"""
 
 
 def _monthly_sql(where: str, month: str) -> str:
-    return f"""WITH {_SUMMARY},
+    return f"""WITH {SUMMARY_ROWS},
 dated AS (SELECT *, {month} AS ano_mes FROM summary {where}),
 grouped AS (
   SELECT ano_mes, {_group_sums()},
@@ -180,7 +180,7 @@ _UTC_MONTH = """CASE WHEN regexp_matches(data_emissao,
           ELSE 0 END AS BIGINT)),
       '%Y-%m') END"""
 
-AUDITED_ITEMS = f"WITH {_AUDITED} SELECT * FROM audited"
+AUDITED_ITEMS = f"WITH {AUDITED_ROWS} SELECT * FROM audited"
 
 TAX_RECOMPUTE = f"""WITH {_CHECKED}
 SELECT chave_acesso, num_item, icms_valor_calculado, pis_valor_calculado, cofins_valor_calculado
@@ -208,14 +208,14 @@ ITEM_HEADER_JOIN = """SELECT i.chave_acesso, i.num_item, h.emit_cnpj, h.emit_nom
   h.dest_nome, h.data_emissao, h.ambiente
 FROM nfe_itens i LEFT JOIN nfe_cabecalho h ON i.chave_acesso = h.chave_acesso"""
 
-PRODUCTION_FILTER = f"""WITH {_AUDITED}
+PRODUCTION_FILTER = f"""WITH {AUDITED_ROWS}
 SELECT chave_acesso, num_item, ambiente FROM audited WHERE flag_nota_homologacao = false"""
 
 BRONZE_SCAN = "SELECT * FROM nfe_cabecalho"
 
-INVOICE_SUMMARY = f"WITH {_SUMMARY} SELECT * FROM summary"
+INVOICE_SUMMARY = f"WITH {SUMMARY_ROWS} SELECT * FROM summary"
 
-INVOICE_FLAG_ROLLUP = f"""WITH {_SUMMARY}
+INVOICE_FLAG_ROLLUP = f"""WITH {SUMMARY_ROWS}
 SELECT chave_acesso, tem_icms_inconsistente, tem_pis_inconsistente, tem_cofins_inconsistente,
   nota_tem_inconsistencia, nota_homologacao, qtd_itens_inconsistentes, pct_itens_inconsistentes
 FROM summary"""
@@ -231,14 +231,14 @@ FROM ({SUPPLIER_TAX_SUMMARY})"""
 SUPPLIER_RANK = f"""SELECT emit_cnpj, emit_nome, total_mercadorias, ranking_volume
 FROM ({SUPPLIER_TAX_SUMMARY})"""
 
-MONTHLY_TREND = _monthly_sql(_PRODUCTION, _WALL_MONTH)
+MONTHLY_TREND = _monthly_sql(_PRODUCTION, WALL_MONTH)
 
-MONTHLY_TREND_ALL_ENVIRONMENTS = _monthly_sql("", _WALL_MONTH)
+MONTHLY_TREND_ALL_ENVIRONMENTS = _monthly_sql("", WALL_MONTH)
 
 MONTHLY_TREND_UTC = _monthly_sql(_PRODUCTION, _UTC_MONTH)
 
-SUPPLIER_MONTH_SUMMARY = f"""WITH {_SUMMARY},
-dated AS (SELECT *, {_WALL_MONTH} AS ano_mes FROM summary {_PRODUCTION}),
+SUPPLIER_MONTH_SUMMARY = f"""WITH {SUMMARY_ROWS},
+dated AS (SELECT *, {WALL_MONTH} AS ano_mes FROM summary {_PRODUCTION}),
 grouped AS (SELECT emit_cnpj, ano_mes, {_group_sums()} FROM dated GROUP BY emit_cnpj, ano_mes)
 SELECT emit_cnpj, ano_mes, qtd_notas,
   round(s_goods * 100) / 100 AS total_mercadorias,
@@ -246,7 +246,7 @@ SELECT emit_cnpj, ano_mes, qtd_notas,
   flagged AS notas_inconsistentes
 FROM grouped"""
 
-CFOP_PROFILE = f"""WITH {_AUDITED},
+CFOP_PROFILE = f"""WITH {AUDITED_ROWS},
 grouped AS (
   SELECT cfop, cfop_categoria, cfop_descricao,
     count(DISTINCT chave_acesso) AS qtd_notas, count(*) AS qtd_itens,
@@ -271,7 +271,7 @@ FROM grouped"""
 
 CFOP_VOLUME_SHARE = f"SELECT cfop, pct_volume_total FROM ({CFOP_PROFILE})"
 
-_ALERTS = f"""{_AUDITED},
+_ALERTS = f"""{AUDITED_ROWS},
 alerts AS (
   SELECT *,
     round((abs(icms_divergencia) + abs(pis_divergencia) + abs(cofins_divergencia)) * 100) / 100
@@ -370,7 +370,7 @@ LEDGER_UPSERT = """SELECT arquivo, status, detalhes, processado_em FROM (
   FROM arquivos_processados
 ) WHERE rn = 1"""
 
-CFOP_DIRECTION_BALANCE = f"""WITH {_AUDITED}
+CFOP_DIRECTION_BALANCE = f"""WITH {AUDITED_ROWS}
 SELECT emit_cnpj, cfop_categoria, count(*) AS qtd_itens, count(DISTINCT chave_acesso) AS qtd_notas,
   round({_xsum('valor_produto')} * 100) / 100 AS valor_total
 FROM audited WHERE flag_nota_homologacao = false
@@ -386,7 +386,7 @@ SELECT emit_cnpj, emit_nome, count(*) AS qtd_alertas,
 FROM alerts GROUP BY emit_cnpj, emit_nome"""
 
 # The six audit tables, as far as the data checks and row counts need them.
-_LAYERS = f"""{_SUMMARY},
+_LAYERS = f"""{SUMMARY_ROWS},
 alerts AS (
   SELECT *,
     CASE WHEN coalesce(abs(icms_divergencia) > 50, false) OR coalesce(abs(pis_divergencia) > 20, false)
@@ -404,7 +404,7 @@ suppliers AS (
   FROM summary {_PRODUCTION} GROUP BY emit_cnpj, emit_nome
 ),
 monthly AS (
-  SELECT {_WALL_MONTH} AS ano_mes, count(*) AS qtd_notas
+  SELECT {WALL_MONTH} AS ano_mes, count(*) AS qtd_notas
   FROM summary {_PRODUCTION} GROUP BY 1
 ),
 cfops AS (
