@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from nfaudit.llm.common import id_remainder, per_row, table
 
-#: Most texts that are learned from, and most characters of such a text: what the driver holds at once.
+#: Texts that are learned from, most characters of such a text, and most languages: what the driver holds at once.
 MOST_SAMPLES = 4000
 MOST_SAMPLE_CHARS = 32_768
+MOST_LANGUAGES = 1000
 BUCKETS = 1 << 16
 DIMS = 16
 LONGEST = 4
@@ -121,14 +122,36 @@ def calibrated(model: Model, samples: list[tuple[str, str]]) -> Model:
     return model
 
 
-def learn(docs: DataFrame, samples: int = MOST_SAMPLES) -> Model:
-    """A model from documents with a known language outside the held-out quarter, at most ``samples`` of them, chosen by a hash."""
-    known = (
-        docs.select("doc_id", "text", "lang").where("doc_id is not null and lang is not null")
-        .where(id_remainder(F.col("doc_id"), 4) != 2).where(F.char_length("text").between(1, MOST_SAMPLE_CHARS))
+def sample(docs: DataFrame, samples: int, languages: int) -> DataFrame:
+    """About ``samples`` rows (text, lang), half of them in proportion to the languages and half evenly spread over these.
+
+    Each row is kept or left by a hash, against a share worked out from counts,
+    so no task sends more than its part.  Of a long text, one stretch is
+    taken, at a place chosen by the hash.
+    """
+    known = docs.select("doc_id", "text", "lang").where("doc_id is not null and lang is not null").where(id_remainder(F.col("doc_id"), 4) != 2)
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(languages).collect()
+    if not counts:
+        return known.select("text", "lang").limit(0)
+    total = sum(r.n for r in counts)
+    shares = [(r.lang, samples / 2 / total + samples / 2 / len(counts) / r.n) for r in counts]
+    draw = F.xxhash64("doc_id", "text")
+    spare = F.greatest(F.char_length("text") - MOST_SAMPLE_CHARS, F.lit(0))
+    chosen = known.join(F.broadcast(docs.sparkSession.createDataFrame(shares, "lang string, share double")), "lang").where(
+        (draw / F.lit(2.0**64) + 0.5 < F.col("share")) & (F.char_length("text") > 0)
     )
-    rows = known.orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(samples).collect()
-    return train([(r.text, r.lang) for r in rows if any(map(str.isalpha, r.text))])
+    # Rows that repeat an id and a text share their draw and count once.
+    return chosen.select("doc_id", F.substring("text", (F.pmod(draw, spare + 1) + 1).cast("int"), F.lit(MOST_SAMPLE_CHARS)).alias("text"), "lang").distinct().drop("doc_id")
+
+
+def learn(docs: DataFrame, samples: int = MOST_SAMPLES, languages: int = MOST_LANGUAGES) -> Model:
+    """A model from documents with a known language outside the held-out quarter.
+
+    About ``samples`` texts are learned from, chosen by a hash, and the
+    ``languages`` most frequent languages can be told apart.
+    """
+    rows = sorted((zlib.crc32(r.text.encode()), r.text, r.lang) for r in sample(docs, samples, languages).collect())
+    return train([(text, lang) for _, text, lang in rows if any(map(str.isalpha, text))])
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:
