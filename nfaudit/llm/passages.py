@@ -2,9 +2,10 @@
 
 A passage is long enough if it holds a window of as many words as the shortest
 one has.  Each window is filed under its minimiser, the run of words in it with
-the smallest hash, so equal windows come under equal keys.  Only windows whose
-key stands in several documents are looked at one by one.  Every window that two
-documents hold is then reported, however many others share a part of it.
+the smallest hash, so equal windows come under equal keys.  A first pass over
+the texts only looks for keys that stand in several documents; a second one
+hashes the windows under these.  Every window that two documents hold is then
+reported, however many others share a part of it.
 """
 
 from __future__ import annotations
@@ -17,49 +18,65 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from nfaudit.llm.common import table
-from nfaudit.storage import checkpointed
+from nfaudit.llm.common import per_row, table, written
 
 #: Words of the shortest passage that is reported, and of the runs that are hashed to choose keys.
 SHORTEST = 50
 RUN = 16
 
 
+def run_hashes(text: str, run: int) -> np.ndarray:
+    """A hash of each run of words."""
+    words = np.array([xxhash.xxh3_64_intdigest(w) for w in text.encode().split()], dtype=np.uint64)
+    hashes = np.zeros(max(0, len(words) - run + 1), dtype=np.uint64)
+    for i in range(run):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(hashes)]
+    hashes ^= hashes >> np.uint64(29)
+    return hashes * np.uint64(0xBF58476D1CE4E5B9)
+
+
+def minimisers(hashes: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest of every ``span`` neighbouring hashes, and where it changes from one window to the next."""
+    if len(hashes) < span:
+        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    least = np.lib.stride_tricks.sliding_window_view(hashes, span).argmin(axis=1) + np.arange(len(hashes) - span + 1)
+    first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+    return hashes[least[first]].view(np.int64), first
+
+
+def filed_keys(docs: DataFrame, shortest: int, run: int) -> DataFrame:
+    """The different keys of each document's windows."""
+    schema = pa.schema([("doc_id", pa.int64()), ("keys", pa.list_(pa.int64()))])
+
+    def row(doc_id: int, text: str) -> tuple:
+        return doc_id, np.unique(minimisers(run_hashes(text, run), shortest - run + 1)[0])
+
+    return docs.mapInArrow(per_row(["doc_id", "text"], schema, row), "doc_id long, keys array<long>").where("size(keys) > 0")
+
+
 def filed_windows(docs: DataFrame, shortest: int, run: int) -> DataFrame:
-    """Neighbouring windows with the same minimiser: its hash as key, the first window's place and the hashes of all."""
+    """The windows filed under the given ``keys`` of each document: neighbours' first place and the hashes of all of them."""
     span = shortest - run + 1
 
-    def of_text(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = np.array([xxhash.xxh3_64_intdigest(w) for w in text.encode().split()], dtype=np.uint64)
-        n = len(words) - shortest + 1
-        if n <= 0:
-            return (np.zeros(0, np.uint64),) * 3
-        runs = np.zeros(len(words) - run + 1, dtype=np.uint64)
-        for i in range(run):
-            runs = runs * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(runs)]
-        runs ^= runs >> np.uint64(29)
-        runs *= np.uint64(0xBF58476D1CE4E5B9)
-        least = np.lib.stride_tricks.sliding_window_view(runs, span).argmin(axis=1) + np.arange(n)
-        # Runs that together cover the window.
-        windows = np.zeros(n, dtype=np.uint64)
-        for i in [*range(0, span - 1, run), span - 1]:
-            windows = (windows ^ windows >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) + runs[i:i + n]
-        first = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-        return runs[least[first]], first, windows
-
     def over(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                if doc_id is not None and text:
-                    keys, first, windows = of_text(text)
-                    if len(keys):
-                        ends = np.r_[first, len(windows)].astype(np.int32) * 8
-                        packed = pa.Array.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(ends.tobytes()), pa.py_buffer(windows.tobytes())])
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), doc_id)), pa.array(first.astype(np.int32)), packed], names=["key", "doc_id", "first", "windows"],
-                        )
-
-    return docs.select("doc_id", "text").mapInArrow(over, "key long, doc_id long, first int, windows binary")
+            ids, places, packed = [], [], []
+            for doc_id, text, keys in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("keys")):
+                hashes = run_hashes(text.as_py(), run)
+                filed, first = minimisers(hashes, span)
+                ends = np.r_[first[1:], max(0, len(hashes) - span + 1)]
+                for group in np.flatnonzero(np.isin(filed, keys.values.to_numpy())):
+                    start, end = int(first[group]), int(ends[group])
+                    # Runs that together cover the window.
+                    windows = np.zeros(end - start, dtype=np.uint64)
+                    for i in [*range(0, span - 1, run), span - 1]:
+                        windows = (windows ^ windows >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) + hashes[start + i:end + i]
+                    ids.append(doc_id)
+                    places.append(start)
+                    packed.append(windows.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(places, pa.int32()), pa.array(packed, pa.binary())], names=["doc_id", "first", "windows"])
+
+    return docs.select("doc_id", "text", "keys").mapInArrow(over, "doc_id long, first int, windows binary")
 
 
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,11 +102,13 @@ def shared_passages(docs: DataFrame, shortest: int = SHORTEST, run: int = RUN) -
     Returns ``doc_id``, ``first_word`` (from 0), ``words`` and ``other_id``, one
     document with part of the passage.  Overlapping passages of a document are
     joined into one.  Words end at ASCII white space.  Null, empty and short
-    texts have no passages, and rows that repeat a doc_id count as one document.
+    texts have no passages, rows that repeat a doc_id count as one document, and
+    rows without a doc_id are left out.
     """
-    filed = filed_windows(docs, shortest, run)
-    kept = checkpointed(filed.join(_in_several(filed, "key").select("key"), "key", "left_semi"))
-    windows = kept.select("doc_id", "first", "windows").mapInArrow(_one_by_one, "window long, doc_id long, first int")
+    texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
+    keys = written(filed_keys(texts, shortest, run)).select("doc_id", F.explode("keys").alias("key"))
+    shared = keys.join(_in_several(keys, "key").select("key"), "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
+    windows = written(filed_windows(texts.join(shared, "doc_id"), shortest, run)).mapInArrow(_one_by_one, "window long, doc_id long, first int")
     spans = windows.join(_in_several(windows, "window"), "window").select(
         "doc_id", "first", (F.col("first") + shortest).alias("after"), F.when(F.col("doc_id") == F.col("least_id"), F.col("most_id")).otherwise(F.col("least_id")).alias("other_id"),
     )
