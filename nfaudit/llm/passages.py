@@ -4,8 +4,9 @@ A passage is long enough if it holds a window of as many words as the shortest
 one has.  Each window is filed under its minimiser, the run of words in it with
 the smallest hash, so equal windows come under equal keys.  A first pass over
 the texts only looks for keys that stand in several documents; a second one
-hashes the windows under these.  Every window that two documents hold is then
-reported, however many others share a part of it.
+hashes the windows under these.  Stretches of windows that several documents hold
+are matched as a whole, the others window by window, so every window that two
+documents hold is reported, however many others share a part of it.
 """
 
 from __future__ import annotations
@@ -80,14 +81,15 @@ def filed_windows(docs: DataFrame, shortest: int, run: int) -> DataFrame:
 
 
 def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each window of a stretch, with its place in the stretch."""
     for batch in batches:
         packed = batch.column("windows").to_pylist()
         sizes = np.array([len(p) // 8 for p in packed], dtype=np.int64)
         row = np.repeat(np.arange(len(sizes)), sizes)
         place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        first = batch.column("first").to_numpy()[row] + place
+        same = [batch.column(n).take(pa.array(row)) for n in ("stretch", "least_id", "most_id")]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.frombuffer(b"".join(packed), np.int64)), batch.column("doc_id").take(pa.array(row)), pa.array(first.astype(np.int32))], names=["window", "doc_id", "first"],
+            [pa.array(np.frombuffer(b"".join(packed), np.int64)), pa.array(place.astype(np.int32)), *same], names=["window", "place", "stretch", "least_id", "most_id"],
         )
 
 
@@ -108,9 +110,19 @@ def shared_passages(docs: DataFrame, shortest: int = SHORTEST, run: int = RUN) -
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
     keys = written(filed_keys(texts, shortest, run)).select("doc_id", F.explode("keys").alias("key"))
     shared = keys.join(_in_several(keys, "key").select("key"), "key").groupBy("doc_id").agg(F.collect_set("key").alias("keys"))
-    windows = written(filed_windows(texts.join(shared, "doc_id"), shortest, run)).mapInArrow(_one_by_one, "window long, doc_id long, first int")
-    spans = windows.join(_in_several(windows, "window"), "window").select(
-        "doc_id", "first", (F.col("first") + shortest).alias("after"), F.when(F.col("doc_id") == F.col("least_id"), F.col("most_id")).otherwise(F.col("least_id")).alias("other_id"),
+    stretches = written(filed_windows(texts.join(shared, "doc_id"), shortest, run)).withColumn("stretch", F.xxhash64("windows"))
+
+    # Copies have whole stretches in common.  Each different stretch is looked at once, however many documents hold it.
+    different = stretches.groupBy("stretch").agg(F.min("doc_id").alias("least_id"), F.max("doc_id").alias("most_id"), F.first("windows").alias("windows"))
+    whole = different.where("least_id < most_id").select("stretch", F.lit(0).alias("place"), F.expr("int(octet_length(windows) div 8)").alias("n"), "least_id", "most_id")
+    windows = different.mapInArrow(_one_by_one, "window long, place int, stretch long, least_id long, most_id long")
+    held = windows.groupBy("window").agg(F.min("least_id").alias("least"), F.max("most_id").alias("most")).where("least < most")
+    single = windows.where("least_id = most_id").join(held, "window").select(
+        "stretch", "place", F.lit(1).alias("n"), F.col("least").alias("least_id"), F.col("most").alias("most_id")
+    )
+    spans = stretches.select("stretch", "doc_id", "first").join(whole.unionByName(single), "stretch").select(
+        "doc_id", (F.col("first") + F.col("place")).alias("first"), (F.col("first") + F.col("place") + F.col("n") - 1 + shortest).alias("after"),
+        F.when(F.col("doc_id") == F.col("least_id"), F.col("most_id")).otherwise(F.col("least_id")).alias("other_id"),
     )
     order = Window.partitionBy("doc_id").orderBy("first", "after")
     reach = F.max("after").over(order.rowsBetween(Window.unboundedPreceding, -1))
