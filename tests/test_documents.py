@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from nfaudit.sources import documents, landing, tables
 from tests import xml_brute_force
+from tests.invoices import invoice
 
 FOLDER = landing.DEFAULT_LANDING_FOLDER
 
@@ -82,3 +84,15 @@ def test_one_parse_per_file(spark, sf0001):
     files = landing.invoice_files(tables.landing(spark, sf0001), FOLDER)
     plan = documents.invoice_items(documents.assessed_documents(files))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 1
+
+
+def test_invoices_of_many_files_are_held_in_small_parts():
+    """Files that arrive together, with made-up invoices, leave the parser a few at a time and in order."""
+    files = {f"{i}.xml": invoice(f"{i:044d}", 200) for i in range(30)} | {"null.xml": None, "empty.xml": b""}
+    batch = pa.RecordBatch.from_pydict({"arquivo": list(files), "content": pa.array(files.values(), pa.binary())})
+    parts = list(documents._reader(["arquivo"])(iter([batch])))
+    assert [name for part in parts for name in part.column("arquivo").to_pylist()] == list(files)
+    assert sum(len(inf["itens"]) for part in parts for inf in part.column("inf").to_pylist() if inf) == 30 * 200
+    largest = max(len(content or b"") for content in files.values())
+    for part in parts:
+        assert sum(len(files[name] or b"") for name in part.column("arquivo").to_pylist()) < documents.BYTES_AT_ONCE + largest
