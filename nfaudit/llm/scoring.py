@@ -145,14 +145,30 @@ def _count_words(shards: int):
 
 
 def _add_words(sent: pa.Table) -> pa.Table:
-    """Answers each block with its words' counts over all blocks; a row without a block says how many words have which count."""
+    """Answers each block with its words' counts over all blocks; a row without a block says how many words have which count.
+
+    The counts stand in the order of the words' hashes, which the block knows itself.
+    """
     asked = [_unpacked(d) for d in sent["data"].to_pylist()]
     words, where = np.unique(np.concatenate([w for w, _ in asked]), return_inverse=True)
     n = np.zeros(len(words), np.int64)
     np.add.at(n, where, np.concatenate([c for _, c in asked]))
-    answers = np.split(n[where], np.cumsum([len(w) for w, _ in asked])[:-1])
+    of_block = defaultdict(list)
+    for block, part in zip(sent["block"].to_pylist(), np.split(where, np.cumsum([len(w) for w, _ in asked])[:-1])):
+        of_block[block].append(part)
     having = np.bincount(np.minimum(n, DISCOUNTED + 2), minlength=DISCOUNTED + 3)
-    return _rows([(None, b, _packed(w, a)) for b, (w, _), a in zip(sent["block"].to_pylist(), asked, answers)] + [(None, None, _packed(having, int(n.sum())))])
+    shard = sent["shard"][0].as_py()
+    answers = [(shard, block, _packed(n[np.unique(np.concatenate(parts))])) for block, parts in of_block.items()]
+    return _rows([*answers, (shard, None, _packed(having, int(n.sum())))])
+
+
+def _answered(hashes: np.ndarray, answers: pa.Table, shards: int) -> np.ndarray:
+    """The count of each of a block's words, from the answers of all shards."""
+    words, where = np.unique(hashes, return_inverse=True)
+    counts = np.empty(len(words), np.int64)
+    by_shard = answers.sort_by("shard")["data"].to_pylist()
+    counts[np.argsort(words % np.uint64(shards), kind="stable")] = np.concatenate([_unpacked(d)[0] for d in by_shard])
+    return counts[where]
 
 
 def _summaries(rows: DataFrame) -> list[list]:
@@ -184,9 +200,7 @@ def _count_pairs(model: Words, shards: int, frequent: int):
         sizes, word = np.array([len(i) for i in ids]), np.concatenate(ids)
         text, learned = np.repeat(np.arange(len(ids)), sizes), np.repeat(~texts["held_out"].to_numpy(), sizes)
         hashes = _hashes(list(known))
-        names, counts = (np.concatenate(c) for c in zip(*(_unpacked(d) for d in answers["data"].to_pylist())))
-        order = np.argsort(names)
-        n = counts[order][np.searchsorted(names[order], hashes)]
+        n = _answered(hashes, answers, shards)
         starts = np.r_[0, np.cumsum(sizes)[:-1]]
         over_text = lambda of_word, at: np.add.reduceat(of_word[at], starts)
         base = over_text(np.log10((n + 1) / (model.tokens + model.distinct + 1)), word)
